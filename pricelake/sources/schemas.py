@@ -28,6 +28,9 @@ BRONZE_COLUMNS = BRONZE_SCHEMA.fieldNames()
 # Columns only the paginated dataset feeds carry; bronze keeps them after its own.
 DATASET_EXTRA_COLUMNS = ["adj_open", "adj_high", "adj_low", "adj_volume"]
 LOADED_BRONZE_COLUMNS = BRONZE_COLUMNS + DATASET_EXTRA_COLUMNS
+LOADED_BRONZE_SCHEMA = T.StructType(
+    BRONZE_SCHEMA.fields + [T.StructField(c, T.DoubleType()) for c in DATASET_EXTRA_COLUMNS]
+)
 
 INDICATOR_COLUMNS = ["percentage_change_1d", "7_day_moving_avg", "30_day_volatility"]
 SILVER_COLUMNS = BRONZE_COLUMNS + INDICATOR_COLUMNS
