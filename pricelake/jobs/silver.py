@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from pricelake.operators.indicators import SERIES_KEY, daily_return as return_expr, with_indicators
 from pricelake.operators.versions import as_of, latest_version as latest, valid_prices as valid
-from pricelake.plans.silver import build_silver, build_silver_bucketed, read_silver, write_silver
+from pricelake.plans.silver import (
+    build_silver,
+    build_silver_bucketed,
+    changed_series,
+    read_silver,
+    refresh_changed_series,
+    write_silver,
+)
 from pricelake.sources.tables import fresh_dir, read_input
 
 
@@ -80,3 +87,25 @@ def feed_routing(spark: SparkSession, data_dir: str, silver_dir: str | None = No
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def silver_incremental_refresh(
+    spark: SparkSession, data_dir: str, run_at=None, silver_dir: str | None = None, buckets: int = 16
+) -> DataFrame:
+    """Load the fetch run into bronze, then recompute silver only for changed series.
+
+    ``silver_dir`` holds the current silver of the folder's bronze; when not given it
+    is built first. The result equals a full rebuild on the new bronze, while
+    partitions holding only unchanged series keep their files.
+    """
+    from pricelake.jobs.bronze import bronze_load
+
+    old_bronze = bronze(spark, data_dir)
+    path = silver_dir
+    if path is None:
+        path = fresh_dir(spark, "silver")
+        write_silver(build_silver_bucketed(old_bronze, buckets), path)
+    new_bronze = bronze_load(spark, data_dir, run_at).drop("adj_open", "adj_high", "adj_low", "adj_volume")
+    changed = changed_series(old_bronze, new_bronze)
+    refresh_changed_series(spark, path, new_bronze, changed, fresh_dir(spark, "silver-staging"), buckets)
+    return read_silver(spark, path)

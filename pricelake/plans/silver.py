@@ -53,3 +53,60 @@ def read_silver(spark, path: str, feed: str | None = None) -> DataFrame:
 
 
 __all__ = ["SERIES_KEY", "build_silver", "build_silver_bucketed", "write_silver", "read_silver", "series_bucket"]
+
+
+def series_fingerprints(bronze: DataFrame, series=SERIES_KEY) -> DataFrame:
+    """Row count and an order-independent content hash per series."""
+    row_hash = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in bronze.columns]), F.lit(2_147_483_647))
+    return bronze.groupBy(*series).agg(F.count(F.lit(1)).alias("_rows"), F.sum(row_hash).alias("_hash"))
+
+
+def changed_series(old_bronze: DataFrame, new_bronze: DataFrame, series=SERIES_KEY) -> DataFrame:
+    """Series whose bronze rows differ between two bronze versions (added, removed or altered)."""
+    old = series_fingerprints(old_bronze, series).withColumnsRenamed({"_rows": "_old_rows", "_hash": "_old_hash"})
+    new = series_fingerprints(new_bronze, series)
+    both = old.join(new, list(series), "full_outer")
+    same = F.col("_rows").eqNullSafe(F.col("_old_rows")) & F.col("_hash").eqNullSafe(F.col("_old_hash"))
+    return both.where(~same).select(*series)
+
+
+def refresh_changed_series(
+    spark,
+    silver_path: str,
+    new_bronze: DataFrame,
+    changed: DataFrame,
+    staging_path: str,
+    buckets: int = DEFAULT_BUCKETS,
+) -> int:
+    """Recompute silver for ``changed`` series and rewrite only their partitions.
+
+    Silver is partitioned by (feed, series bucket). The affected partitions are the
+    buckets of changed series (at most feeds x buckets, a small list). Their new
+    content, unchanged series' rows plus recomputed rows, is staged first, because
+    a table cannot be overwritten while it is being read, then swapped in with a
+    dynamic partition overwrite; every other partition keeps its files. Returns the
+    number of partitions rewritten.
+    """
+    keyed = changed.withColumn(BUCKET, series_bucket(buckets))
+    affected = [(r.source_system, r[BUCKET]) for r in keyed.select("source_system", BUCKET).distinct().collect()]
+    if not affected:
+        return 0
+    in_affected = None
+    for feed, bucket in affected:
+        cond = (F.col("source_system") == F.lit(feed)) & (F.col(BUCKET) == F.lit(bucket))
+        in_affected = cond if in_affected is None else in_affected | cond
+    stored = spark.read.parquet(silver_path).where(in_affected)
+    kept = stored.join(changed, list(SERIES_KEY), "left_anti")
+    rebuilt = build_silver_bucketed(new_bronze.join(changed, list(SERIES_KEY), "left_semi"), buckets)
+    content = kept.select(*[F.col(f"`{c}`") for c in SILVER_COLUMNS], BUCKET).unionByName(
+        rebuilt.select(*[F.col(f"`{c}`") for c in SILVER_COLUMNS], BUCKET)
+    )
+    content.write.mode("overwrite").partitionBy("source_system", BUCKET).parquet(staging_path)
+    (
+        spark.read.parquet(staging_path)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("source_system", BUCKET)
+        .parquet(silver_path)
+    )
+    return len(affected)
