@@ -84,17 +84,26 @@ def landed_counts(history: DataFrame, datasets: DataFrame) -> DataFrame:
     )
 
 
+def failure_summary(failures: DataFrame) -> DataFrame:
+    """Per object: attempts, and the final failure with the highest attempt (if any)."""
+    return failures.groupBy("source_system", "source_table").agg(
+        F.count(F.lit(1)).cast("int").alias("attempts"),
+        F.max(F.when(F.col("final"), F.struct("attempt", "error_type"))).alias("_final"),
+    )
+
+
 def load_status(objects: DataFrame, counts: DataFrame, failures: DataFrame) -> DataFrame:
     """Per configured object: ``loaded``, ``empty`` or ``failed``, rows landed, attempts, error.
 
     A final failure wins; a retried fetch that later succeeded has only non-final
     failures and counts as loaded or empty. Unconfigured objects are ignored.
     """
+    return status_from_summaries(objects, counts, failure_summary(failures))
+
+
+def status_from_summaries(objects: DataFrame, counts: DataFrame, tried: DataFrame) -> DataFrame:
+    """Load status from per-object landed counts and failure summaries."""
     keys = ["source_system", "source_table"]
-    tried = failures.groupBy(*keys).agg(
-        F.count(F.lit(1)).cast("int").alias("attempts"),
-        F.max(F.when(F.col("final"), F.struct("attempt", "error_type"))).alias("_final"),
-    )
     status = (
         F.when(F.col("_final").isNotNull(), F.lit("failed"))
         .when(F.coalesce(F.col("rows_landed"), F.lit(0)) > 0, F.lit("loaded"))
