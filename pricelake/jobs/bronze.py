@@ -28,6 +28,15 @@ class FetchRun:
     datasets: DataFrame
     failures: DataFrame
 
+    _config_rows: int | None = None
+
+    @property
+    def config_rows(self) -> int:
+        """Listed objects: an upper bound on any per-object table of this run."""
+        if self._config_rows is None:
+            self._config_rows = self.objects.count()
+        return self._config_rows
+
     def manifest(self, validate: bool = True) -> DataFrame:
         return mf.build_manifest(self.feeds, self.objects, validate)
 
@@ -87,7 +96,7 @@ def bronze_lineage(spark: SparkSession, data_dir: str, run_at=None) -> DataFrame
     run = fetch_run(spark, data_dir)
     t = resolve_run_instant(run.bronze, run_at)
     rows = run.history.unionByName(run.datasets, allowMissingColumns=True)
-    stamped = plan.stamp_lineage(rows, run.manifest(), t)
+    stamped = plan.stamp_lineage(rows, run.manifest(), t, run.config_rows)
     return stamped.select("source_system", "source_table", "date", "lakehouse_load_ts", "lakehouse_pk")
 
 
@@ -118,9 +127,9 @@ def bronze_load(
     run = fetch_run(spark, data_dir)
     t = resolve_run_instant(run.bronze, run_at)
     status = run.status()
-    fresh = plan.new_rows(run.history, run.datasets, status, run.manifest(), t)
+    fresh = plan.new_rows(run.history, run.datasets, status, run.manifest(), t, run.config_rows)
     path = bronze_dir or fresh_dir(spark, "bronze")
-    plan.replace_loaded(run.bronze, fresh).write.mode("overwrite").partitionBy("source_system").parquet(path)
+    plan.replace_loaded(run.bronze, fresh, run.config_rows).write.mode("overwrite").partitionBy("source_system").parquet(path)
     if on_failure == "raise":
         _raise_on_failed_feeds(status, raising_feeds)
     return plan.bronze_shape(spark.read.parquet(path))
@@ -133,9 +142,9 @@ def incremental_bronze_load(
     run = fetch_run(spark, data_dir)
     t = resolve_run_instant(run.bronze, run_at)
     manifest = run.manifest()
-    fresh = plan.new_rows(run.history, run.datasets, run.status(), manifest, t)
+    fresh = plan.new_rows(run.history, run.datasets, run.status(), manifest, t, run.config_rows)
     path = bronze_dir or fresh_dir(spark, "bronze")
-    plan.append_incremental(run.bronze, fresh, manifest, overlap_days).write.mode("overwrite").partitionBy(
+    plan.append_incremental(run.bronze, fresh, manifest, overlap_days, run.config_rows).write.mode("overwrite").partitionBy(
         "source_system"
     ).parquet(path)
     return plan.bronze_shape(spark.read.parquet(path))
@@ -146,5 +155,5 @@ def landing_vs_bronze_diff(spark: SparkSession, data_dir: str, run_at=None) -> D
     run = fetch_run(spark, data_dir)
     t = resolve_run_instant(run.bronze, run_at)
     status = run.status()
-    fresh = plan.new_rows(run.history, run.datasets, status, run.manifest(), t)
-    return plan.landing_diff(run.bronze, fresh, status)
+    fresh = plan.new_rows(run.history, run.datasets, status, run.manifest(), t, run.config_rows)
+    return plan.landing_diff(run.bronze, fresh, status, run.config_rows)

@@ -21,7 +21,7 @@ from pricelake.jobs.clock import resolve_run_instant
 from pricelake.operators import quality as q
 from pricelake.plans import bronze as bronze_plan
 from pricelake.plans.gold import MONTHLY_TABLE, MOVEMENT_TABLE, alert_rows, monthly_gold, movement_gold
-from pricelake.plans.silver import build_silver_bucketed, read_silver, write_silver
+from pricelake.plans.silver import build_silver_bucketed, default_buckets, read_silver, write_silver
 from pricelake.sources.schemas import BRONZE_COLUMNS
 from pricelake.sources.tables import exists, lake_root
 
@@ -63,8 +63,8 @@ def daily_refresh(
     status = _step(spark, f"{folder}/load_status", lambda p: run.status().write.mode("overwrite").parquet(p))
 
     def load_bronze(p: str) -> None:
-        fresh = bronze_plan.new_rows(run.history, run.datasets, status, manifest, t)
-        bronze_plan.replace_loaded(run.bronze, fresh).write.mode("overwrite").partitionBy("source_system").parquet(p)
+        fresh = bronze_plan.new_rows(run.history, run.datasets, status, manifest, t, run.config_rows)
+        bronze_plan.replace_loaded(run.bronze, fresh, run.config_rows).write.mode("overwrite").partitionBy("source_system").parquet(p)
 
     bronze = _step(spark, f"{folder}/bronze", load_bronze)
     validation = _step(
@@ -73,7 +73,12 @@ def daily_refresh(
         lambda p: q.failing_cells(q.profile(q.with_configured_series(q.defect_counts(bronze), run.objects)))
         .write.mode("overwrite").parquet(p),
     )
-    _step(spark, f"{folder}/silver", lambda p: write_silver(build_silver_bucketed(bronze.select(*BRONZE_COLUMNS)), p))
+    buckets = default_buckets(spark)
+    _step(
+        spark,
+        f"{folder}/silver",
+        lambda p: write_silver(build_silver_bucketed(bronze.select(*BRONZE_COLUMNS), buckets), p, buckets),
+    )
     silver = read_silver(spark, f"{folder}/silver")
     _step(spark, f"{folder}/gold/{MONTHLY_TABLE}", lambda p: monthly_gold(silver, t).write.mode("overwrite").parquet(p))
     movement = _step(

@@ -11,8 +11,10 @@ from pricelake.plans.silver import (
     build_silver,
     build_silver_bucketed,
     changed_series,
+    default_buckets,
     read_silver,
     refresh_changed_series,
+    stored_buckets,
     write_silver,
 )
 from pricelake.sources.tables import fresh_dir, read_input
@@ -65,17 +67,19 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_silver(bronze(spark, data_dir))
 
 
-def silver_refresh(spark: SparkSession, data_dir: str, silver_dir: str | None = None, buckets: int = 16) -> DataFrame:
+def silver_refresh(spark: SparkSession, data_dir: str, silver_dir: str | None = None, buckets: int | None = None) -> DataFrame:
     """Build silver from bronze, replace the stored table, return what was written."""
     path = silver_dir or fresh_dir(spark, "silver")
-    write_silver(build_silver_bucketed(bronze(spark, data_dir), buckets), path)
+    buckets = buckets or default_buckets(spark)
+    write_silver(build_silver_bucketed(bronze(spark, data_dir), buckets), path, buckets)
     return read_silver(spark, path)
 
 
 def feed_routing(spark: SparkSession, data_dir: str, silver_dir: str | None = None) -> DataFrame:
     """Write silver partitioned by feed, read each feed's part back, count it."""
     path = silver_dir or fresh_dir(spark, "silver")
-    write_silver(build_silver_bucketed(bronze(spark, data_dir)), path)
+    buckets = default_buckets(spark)
+    write_silver(build_silver_bucketed(bronze(spark, data_dir), buckets), path, buckets)
     feeds = [r[0] for r in spark.read.parquet(path).select("source_system").distinct().collect()]
     parts = [
         read_silver(spark, path, feed).groupBy("source_system").agg(
@@ -90,7 +94,7 @@ def feed_routing(spark: SparkSession, data_dir: str, silver_dir: str | None = No
 
 
 def silver_incremental_refresh(
-    spark: SparkSession, data_dir: str, run_at=None, silver_dir: str | None = None, buckets: int = 16
+    spark: SparkSession, data_dir: str, run_at=None, silver_dir: str | None = None
 ) -> DataFrame:
     """Load the fetch run into bronze, then recompute silver only for changed series.
 
@@ -104,7 +108,8 @@ def silver_incremental_refresh(
     path = silver_dir
     if path is None:
         path = fresh_dir(spark, "silver")
-        write_silver(build_silver_bucketed(old_bronze, buckets), path)
+        write_silver(build_silver_bucketed(old_bronze, default_buckets(spark)), path, default_buckets(spark))
+    buckets = stored_buckets(spark, path) or default_buckets(spark)
     new_bronze = bronze_load(spark, data_dir, run_at).drop("adj_open", "adj_high", "adj_low", "adj_volume")
     changed = changed_series(old_bronze, new_bronze)
     refresh_changed_series(spark, path, new_bronze, changed, fresh_dir(spark, "silver-staging"), buckets)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.names import column_name_mapping
 from pricelake.jobs.bronze import fetch_run
+from pricelake.operators.joins import broadcast_if_bounded
 from pricelake.sources import catalog
 from pricelake.sources.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
 from pricelake.sources.tables import fresh_dir, read_input
@@ -26,8 +27,8 @@ def namespace_scan(spark: SparkSession, data_dir: str, root: str | None = None)
     read every table of those namespaces back into one frame."""
     run = fetch_run(spark, data_dir)
     targets = run.manifest().select("source_system", "source_table", "target_schema", "target_table")
-    rows = run.bronze.join(targets, ["source_system", "source_table"], "inner")
-    catalog.write_tables_by_key(rows, "target_schema", "target_table", root or fresh_dir(spark, "objects"))
+    rows = run.bronze.join(broadcast_if_bounded(targets, run.config_rows), ["source_system", "source_table"], "inner")
+    catalog.write_tables_by_key(rows, "target_schema", "target_table", root or fresh_dir(spark, "objects"), spread_by="date")
     namespaces = [r.target_schema for r in targets.select("target_schema").distinct().collect()]
     scanned = catalog.scan_namespaces(spark, namespaces)
     if scanned is None:

@@ -14,7 +14,28 @@ from pricelake.operators.versions import latest_version, valid_prices
 from pricelake.sources.schemas import SILVER_COLUMNS
 
 BUCKET = "series_bucket"
-DEFAULT_BUCKETS = 16
+MIN_BUCKETS = 16
+
+
+def default_buckets(spark) -> int:
+    """Series buckets for a new silver table: at least the session's shuffle
+    partitions, so the bucketed shuffle never caps a cluster's parallelism."""
+    try:
+        return max(MIN_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    except (TypeError, ValueError):
+        return MIN_BUCKETS
+
+
+def stored_buckets(spark, path: str) -> int | None:
+    """The bucket count a stored silver table was written with, if it exists."""
+    from pricelake.sources.tables import exists
+
+    layout = f"{path.rstrip('/')}/_layout"
+    return spark.read.parquet(layout).first()["buckets"] if exists(spark, layout) else None
+
+
+def write_layout(spark, path: str, buckets: int) -> None:
+    spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(f"{path.rstrip('/')}/_layout")
 
 
 def series_bucket(buckets: int, ticker: str = "source_table"):
@@ -27,7 +48,7 @@ def build_silver(bronze: DataFrame, average_rows: int = 7, volatility_rows: int
     return with_indicators(valid_prices(latest_version(bronze)), average_rows, volatility_rows)
 
 
-def build_silver_bucketed(bronze: DataFrame, buckets: int = DEFAULT_BUCKETS, average_rows: int = 7, volatility_rows: int = 30) -> DataFrame:
+def build_silver_bucketed(bronze: DataFrame, buckets: int, average_rows: int = 7, volatility_rows: int = 30) -> DataFrame:
     """Silver laid out for storage: one shuffle by (feed, bucket) feeds both the
     per-series windows and the partitioned write, so each stored partition is
     written by one task into one file and no second exchange is planned."""
@@ -40,9 +61,11 @@ def silver_columns(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in SILVER_COLUMNS])
 
 
-def write_silver(silver: DataFrame, path: str) -> None:
-    """Replace the silver table at ``path``, partitioned by feed and series bucket."""
+def write_silver(silver: DataFrame, path: str, buckets: int) -> None:
+    """Replace the silver table at ``path``, partitioned by feed and series bucket,
+    and record the bucket count beside it (folders starting with ``_`` are not data)."""
     silver.write.mode("overwrite").partitionBy("source_system", BUCKET).parquet(path)
+    write_layout(silver.sparkSession, path, buckets)
 
 
 def read_silver(spark, path: str, feed: str | None = None) -> DataFrame:
@@ -76,7 +99,7 @@ def refresh_changed_series(
     new_bronze: DataFrame,
     changed: DataFrame,
     staging_path: str,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int,
 ) -> int:
     """Recompute silver for ``changed`` series and rewrite only their partitions.
 

@@ -58,15 +58,21 @@ def write_tables_by_key(
     root: str,
     prune: bool = True,
     fmt: str = "parquet",
+    spread_by: str | None = None,
 ) -> list[tuple[str, str]]:
     """Write one table per (namespace, table) value pair in a single distributed write.
 
     The rows are written once, partitioned by the two columns; each partition folder
     is then registered as its own external table, which is metadata only. With
+    ``spread_by`` the rows are first range-partitioned by (namespace, table,
+    spread_by): Spark samples the keys, so a large table is split over several
+    tasks while small tables share one, and each task writes few files. With
     ``prune`` a namespace mirrors exactly the tables written now: other external
     tables in it are unregistered (their files stay).
     """
     spark = df.sparkSession
+    if spread_by is not None:
+        df = df.repartitionByRange(namespace_col, table_col, spread_by)
     df.write.format(fmt).mode("overwrite").partitionBy(namespace_col, table_col).save(root)
     folders: dict[tuple[str, str], str] = {}
     prefix_ns, prefix_t = f"/{namespace_col}=", f"/{table_col}="

@@ -25,7 +25,7 @@ from pricelake.operators.movement import conform, latest_bar, movement
 from pricelake.operators.summaries import monthly_summary, trailing_years
 from pricelake.operators.versions import latest_version, valid_price_condition
 from pricelake.plans.gold import alert_rows
-from pricelake.plans.silver import BUCKET, DEFAULT_BUCKETS, series_bucket
+from pricelake.plans.silver import BUCKET, default_buckets, series_bucket, stored_buckets, write_layout
 from pricelake.sources.schemas import BRONZE_COLUMNS, INDICATOR_COLUMNS, SILVER_COLUMNS
 from pricelake.streaming.store import Snapshots, read_partitions, replace_partitions
 
@@ -39,7 +39,7 @@ class SilverUpdater:
     def __init__(
         self,
         root: str,
-        buckets: int = DEFAULT_BUCKETS,
+        buckets: int | None = None,
         views: Sequence[str] = (),
         as_of_year: int | None = None,
         run_at=None,
@@ -56,6 +56,8 @@ class SilverUpdater:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
+        if self.buckets is None:
+            self.buckets = stored_buckets(spark, self.current_path) or default_buckets(spark)
         rows = batch.select(*BRONZE_COLUMNS).withColumn(BUCKET, series_bucket(self.buckets))
         touched = [r.asDict() for r in rows.select("source_system", BUCKET).distinct().collect()]
         if not touched:
@@ -70,6 +72,7 @@ class SilverUpdater:
         )
         current = valid.unionByName(invalid)
         replace_partitions(current, self.current_path, ["source_system", BUCKET], f"{self.root}/_staging/current-{epoch_id}")
+        write_layout(spark, self.current_path, self.buckets)
         if self.views:
             self._refresh_views(spark, sorted({t[BUCKET] for t in touched}), epoch_id)
 
@@ -102,7 +105,7 @@ def run_silver_stream(
     bronze_stream: DataFrame,
     root: str,
     checkpoint: str,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     views: Sequence[str] = (),
     as_of_year: int | None = None,
     trigger_once: bool = True,
