@@ -29,6 +29,7 @@ class FetchRun:
     failures: DataFrame
 
     _config_rows: int | None = None
+    _manifest: DataFrame | None = None
 
     @property
     def config_rows(self) -> int:
@@ -38,7 +39,13 @@ class FetchRun:
         return self._config_rows
 
     def manifest(self, validate: bool = True) -> DataFrame:
-        return mf.build_manifest(self.feeds, self.objects, validate)
+        """The validated manifest, computed once per run."""
+        if not validate:
+            return mf.build_manifest(self.feeds, self.objects, validate=False)
+        if self._manifest is None:
+            built = mf.build_manifest(self.feeds, self.objects, validate=True)
+            self._manifest = mf.materialize_small(built, self.config_rows)
+        return self._manifest
 
     def status(self) -> DataFrame:
         return landing.load_status(self.objects, landing.landed_counts(self.history, self.datasets), self.failures)

@@ -31,15 +31,21 @@ class ConfigurationError(ValueError):
 
 
 def configuration_problems(feeds: DataFrame, objects: DataFrame) -> list[str]:
-    """Describe every object without a feed and every object listed twice differently."""
+    """Describe every object without a feed and every object listed twice differently
+    (one Spark job; at most 100 problems are described)."""
     listed = objects.select(*OBJECT_COLUMNS).distinct()
-    orphans = listed.join(feeds.select("source_system").distinct(), "source_system", "left_anti")
-    conflicts = listed.groupBy("source_system", "source_table").count().where(F.col("count") > 1)
-    problems = [f"object {r.source_system}/{r.source_table} names no configured feed" for r in orphans.limit(50).collect()]
-    problems += [
-        f"object {r.source_system}/{r.source_table} is listed {r['count']} times with different settings"
-        for r in conflicts.limit(50).collect()
-    ]
+    orphans = listed.join(feeds.select("source_system").distinct(), "source_system", "left_anti").select(
+        "source_system", "source_table", F.lit(None).cast("long").alias("listings")
+    )
+    conflicts = listed.groupBy("source_system", "source_table").agg(F.count(F.lit(1)).alias("listings")).where(
+        F.col("listings") > 1
+    )
+    problems = []
+    for r in orphans.unionByName(conflicts).limit(100).collect():
+        if r.listings is None:
+            problems.append(f"object {r.source_system}/{r.source_table} names no configured feed")
+        else:
+            problems.append(f"object {r.source_system}/{r.source_table} is listed {r.listings} times with different settings")
     return problems
 
 
@@ -63,6 +69,24 @@ def build_manifest(feeds: DataFrame, objects: DataFrame, validate: bool = True)
     )
 
 
+MANIFEST_SCHEMA = (
+    "source_system string, target_schema string, source_database string, source_table string, "
+    "target_table string, pk_list array<string>, load_type string, incremental_key string"
+)
+
+
+def materialize_small(manifest: DataFrame, bound_rows: int, limit: int = 100_000) -> DataFrame:
+    """Collect a configuration-sized manifest once and return it as a local table.
+
+    ``bound_rows`` (the number of listed objects) proves its size; beyond ``limit``
+    the manifest stays distributed. A local table is never recomputed, and joins
+    against it are broadcast by the planner.
+    """
+    if bound_rows > limit:
+        return manifest
+    return manifest.sparkSession.createDataFrame(manifest.collect(), MANIFEST_SCHEMA)
+
+
 def read_manifest(manifest: DataFrame, feed: str) -> DataFrame:
     """One feed's objects."""
     return manifest.where(F.col("source_system") == F.lit(feed))

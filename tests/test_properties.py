@@ -29,7 +29,7 @@ def to_rows(items):
 
 
 def canon(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((v is None, str(v)) for v in r))
 
 
 @SETTINGS
