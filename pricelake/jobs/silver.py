@@ -87,6 +87,8 @@ def feed_routing(spark: SparkSession, data_dir: str, silver_dir: str | None = No
         )
         for feed in sorted(feeds)
     ]
+    if not parts:
+        return spark.createDataFrame([], "source_system string, silver_rows long, series long")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
