@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pricelake.jobs.clock import resolve_run_instant
 from pricelake.jobs.silver import bronze, silver
 from pricelake.operators import movement as mv
+from pricelake.operators.segments import DEFAULT_HOT_ROWS, hot_groups
 from pricelake.operators.summaries import monthly_summary as summarize, report_order, trailing_years as since
 from pricelake.plans.gold import MONTHLY_TABLE, MOVEMENT_TABLE, alert_rows, monthly_gold, movement_gold
 from pricelake.sources.tables import fresh_dir, lake_root
@@ -30,14 +31,21 @@ def conformed_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return _conformed(spark, data_dir, keep_feed=False)
 
 
+def _hot_stocks(spark: SparkSession, data_dir: str) -> list[tuple]:
+    """Stocks whose bronze rows alone exceed the split threshold: a cheap superset
+    of the stocks with that many conformed rows."""
+    raw = bronze(spark, data_dir).select(F.col("source_table").alias("stock_name"))
+    return hot_groups(raw, ["stock_name"], DEFAULT_HOT_ROWS)
+
+
 def horizon_change(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Per conformed row: the close ``n`` rows earlier and the change since."""
-    return mv.horizon_change(_conformed(spark, data_dir), n)
+    return mv.horizon_change(_conformed(spark, data_dir), n, hot=_hot_stocks(spark, data_dir))
 
 
 def min_history(spark: SparkSession, data_dir: str, horizons: Sequence[int] = (10, 30)) -> DataFrame:
     """Conformed rows with enough earlier rows for every horizon."""
-    return mv.min_history(_conformed(spark, data_dir), horizons)
+    return mv.min_history(_conformed(spark, data_dir), horizons, hot=_hot_stocks(spark, data_dir))
 
 
 def latest_bar(spark: SparkSession, data_dir: str) -> DataFrame:

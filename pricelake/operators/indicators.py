@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.numeric import round_half_away
+from pricelake.operators.segments import DEFAULT_CHUNK_ROWS, DEFAULT_HOT_ROWS, POSITION, windowed_by_rows
 
 SERIES_KEY = ["source_system", "source_table"]
 RETURN = "percentage_change_1d"
@@ -52,16 +53,27 @@ def with_indicators(
     average_rows: int = 7,
     volatility_rows: int = 30,
     series: Sequence[str] = SERIES_KEY,
+    hot: list[tuple] | None = None,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    segments: int | None = None,
 ) -> DataFrame:
     """Add return, moving average and volatility to valid, current bars.
 
     Both frames share one ordering, so Spark sorts each series once and evaluates
-    them in a single window operator. The window partition is one series after
-    versioning: one row per trading day, however many times it was reloaded.
+    them in a single window operator. After versioning a series has one row per
+    key; a series with more than ``hot_rows`` rows (or listed in ``hot``) is split
+    into chunks with a look-back halo instead of landing in one task.
     """
-    w = series_window(series)
-    return with_daily_return(bars).select(
-        "*",
-        moving_average("close", average_rows, w).alias(f"{average_rows}_day_moving_avg"),
-        rolling_volatility(RETURN, volatility_rows, w).alias(f"{volatility_rows}_day_volatility"),
+    def frames(w):
+        return [
+            moving_average("close", average_rows, w).alias(f"{average_rows}_day_moving_avg"),
+            rolling_volatility(RETURN, volatility_rows, w).alias(f"{volatility_rows}_day_volatility"),
+        ]
+
+    lookback = max(average_rows, volatility_rows) - 1
+    out = windowed_by_rows(
+        with_daily_return(bars), series, ["date", "lakehouse_pk"], lookback, frames,
+        hot_rows=hot_rows, chunk_rows=chunk_rows, segments=segments, hot=hot,
     )
+    return out.drop(POSITION)

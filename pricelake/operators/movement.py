@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.numeric import round_half_away
+from pricelake.operators.segments import DEFAULT_HOT_ROWS, POSITION, windowed_by_rows
 from pricelake.sources.schemas import CONFORMED_COLUMNS
 
 STOCK = "stock_name"
@@ -46,21 +47,36 @@ def _descending(stock: str = STOCK):
     return Window.partitionBy(stock).orderBy(F.col("date").desc(), F.col(TIEBREAK).desc())
 
 
-def horizon_change(conformed: DataFrame, n: int = 10, stock: str = STOCK) -> DataFrame:
-    """Per row: the close ``n`` rows earlier in its stock, and the change since."""
-    prev = F.lag("close", n).over(_ascending(stock))
+def horizon_change(
+    conformed: DataFrame, n: int = 10, stock: str = STOCK, hot: list[tuple] | None = None,
+    hot_rows: int = DEFAULT_HOT_ROWS, **split,
+) -> DataFrame:
+    """Per row: the close ``n`` rows earlier in its stock, and the change since.
+
+    Stocks with more than ``hot_rows`` rows (or listed in ``hot``) are split into
+    chunks with an ``n``-row halo rather than held by one task.
+    """
+    rows = conformed.select(stock, "date", TIEBREAK, "close")
+    out = windowed_by_rows(
+        rows, [stock], ["date", TIEBREAK], n, lambda w: [F.lag("close", n).over(w).alias("prev_close")],
+        hot=hot, hot_rows=hot_rows, **split,
+    )
     return (
-        conformed.select(stock, "date", TIEBREAK, "close", prev.alias("prev_close"))
+        out.drop(POSITION)
         .withColumn("price_change", F.col("close") - F.col("prev_close"))
         .withColumn("percentage_change", round_half_away(F.try_divide(F.col("price_change"), F.col("prev_close")) * 100, 2))
     )
 
 
-def min_history(conformed: DataFrame, horizons: Sequence[int] = (10, 30), stock: str = STOCK) -> DataFrame:
+def min_history(
+    conformed: DataFrame, horizons: Sequence[int] = (10, 30), stock: str = STOCK, hot: list[tuple] | None = None,
+    hot_rows: int = DEFAULT_HOT_ROWS, **split,
+) -> DataFrame:
     """Rows at position ``1 + sum(horizons)`` or later of their stock, with the position."""
     need = 1 + sum(horizons)
-    pos = F.row_number().over(_ascending(stock)).cast("long")
-    return conformed.select(stock, "date", TIEBREAK, pos.alias("position")).where(F.col("position") >= need)
+    rows = conformed.select(stock, "date", TIEBREAK)
+    out = windowed_by_rows(rows, [stock], ["date", TIEBREAK], 0, lambda w: [], hot=hot, hot_rows=hot_rows, **split)
+    return out.select(stock, "date", TIEBREAK, F.col(POSITION).alias("position")).where(F.col("position") >= need)
 
 
 def latest_rows(conformed: DataFrame, k: int, stock: str = STOCK) -> DataFrame:

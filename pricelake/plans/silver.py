@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.operators.indicators import SERIES_KEY, with_indicators
+from pricelake.operators.segments import DEFAULT_HOT_ROWS, hot_groups
 from pricelake.operators.versions import latest_version, valid_prices
 from pricelake.sources.schemas import SILVER_COLUMNS
 
@@ -43,18 +44,31 @@ def series_bucket(buckets: int, ticker: str = "source_table"):
     return F.pmod(F.xxhash64(F.col(ticker)), F.lit(buckets)).cast("int")
 
 
-def build_silver(bronze: DataFrame, average_rows: int = 7, volatility_rows: int = 30) -> DataFrame:
-    """Versioned, filtered bars with return, moving average and volatility."""
-    return with_indicators(valid_prices(latest_version(bronze)), average_rows, volatility_rows)
+def build_silver(
+    bronze: DataFrame, average_rows: int = 7, volatility_rows: int = 30, hot_rows: int = DEFAULT_HOT_ROWS, **split
+) -> DataFrame:
+    """Versioned, filtered bars with return, moving average and volatility.
+
+    Series with more than ``hot_rows`` bronze rows (a cheap superset of those with
+    that many current bars) have their windows split across tasks.
+    """
+    hot = hot_groups(bronze, SERIES_KEY, hot_rows)
+    return with_indicators(valid_prices(latest_version(bronze)), average_rows, volatility_rows, hot=hot, **split)
 
 
-def build_silver_bucketed(bronze: DataFrame, buckets: int, average_rows: int = 7, volatility_rows: int = 30) -> DataFrame:
+def build_silver_bucketed(
+    bronze: DataFrame, buckets: int, average_rows: int = 7, volatility_rows: int = 30, hot_rows: int = DEFAULT_HOT_ROWS
+) -> DataFrame:
     """Silver laid out for storage: one shuffle by (feed, bucket) feeds both the
     per-series windows and the partitioned write, so each stored partition is
-    written by one task into one file and no second exchange is planned."""
+    written by one task into one file and no second exchange is planned. Series
+    with more than ``hot_rows`` bronze rows are split across tasks instead."""
+    series = ["source_system", BUCKET, "source_table"]
+    hot = hot_groups(bronze.withColumn(BUCKET, series_bucket(buckets)), series, hot_rows)
     current = valid_prices(latest_version(bronze)).withColumn(BUCKET, series_bucket(buckets))
-    current = current.repartition("source_system", BUCKET)
-    return with_indicators(current, average_rows, volatility_rows, series=["source_system", BUCKET, "source_table"])
+    if not hot:
+        current = current.repartition("source_system", BUCKET)
+    return with_indicators(current, average_rows, volatility_rows, series=series, hot=hot)
 
 
 def silver_columns(df: DataFrame) -> DataFrame:
