@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 from pricelake.operators.reports import top_per_group
 
 
-def distinct_series_daily(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate number of series with a bar, per feed and day (HyperLogLog++)."""
+def distinct_series_daily(silver: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Approximate number of series with a bar, per feed and day (HyperLogLog++).
+
+    One sketch per feed and day, so the sketch is kept small (2% relative error,
+    4,096 registers); small counts are exact through linear counting.
+    """
     return silver.groupBy("source_system", "date").agg(
         F.approx_count_distinct("source_table", rsd).alias("series_estimate")
     )
@@ -35,7 +39,7 @@ def monthly_median_close(conformed: DataFrame, accuracy: int = 10_000) -> DataFr
     )
 
 
-def key_cardinality(bronze: DataFrame, rsd: float = 0.005) -> DataFrame:
+def key_cardinality(bronze: DataFrame, rsd: float = 0.015) -> DataFrame:
     """Rows, and approximate distinct row keys and loads, per feed."""
     return bronze.groupBy("source_system").agg(
         F.count(F.lit(1)).alias("rows"),
