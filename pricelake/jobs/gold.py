@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pricelake.jobs.clock import resolve_run_instant
 from pricelake.jobs.silver import bronze, silver
+from pricelake.plans.silver import GOLD_INPUT_COLUMNS
 from pricelake.operators import movement as mv
 from pricelake.operators.segments import DEFAULT_HOT_ROWS, hot_groups
 from pricelake.operators.summaries import monthly_summary as summarize, report_order, trailing_years as since
@@ -16,8 +17,13 @@ from pricelake.plans.gold import MONTHLY_TABLE, MOVEMENT_TABLE, alert_rows, mont
 from pricelake.sources.tables import fresh_dir, lake_root
 
 
+def _gold_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver with only the columns gold reads, so the scan skips feed extras."""
+    return silver(spark, data_dir, GOLD_INPUT_COLUMNS)
+
+
 def _conformed(spark: SparkSession, data_dir: str, keep_feed: bool = True) -> DataFrame:
-    return mv.conform(silver(spark, data_dir), keep_feed)
+    return mv.conform(_gold_silver(spark, data_dir), keep_feed)
 
 
 def _run_year(spark: SparkSession, data_dir: str, as_of_year: int | None, run_at=None) -> int:
@@ -80,7 +86,7 @@ def gold_monthly_refresh(spark: SparkSession, data_dir: str, run_at=None, gold_d
     """Replace the monthly gold table and return it."""
     t = resolve_run_instant(bronze(spark, data_dir), run_at)
     path = f"{gold_dir or fresh_dir(spark, 'gold')}/{MONTHLY_TABLE}"
-    monthly_gold(silver(spark, data_dir), t).write.mode("overwrite").parquet(path)
+    monthly_gold(_gold_silver(spark, data_dir), t).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -88,14 +94,14 @@ def gold_movement_refresh(spark: SparkSession, data_dir: str, run_at=None, gold_
     """Replace the movement gold table and return it."""
     t = resolve_run_instant(bronze(spark, data_dir), run_at)
     path = f"{gold_dir or fresh_dir(spark, 'gold')}/{MOVEMENT_TABLE}"
-    movement_gold(silver(spark, data_dir), t).write.mode("overwrite").parquet(path)
+    movement_gold(_gold_silver(spark, data_dir), t).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def gold_movement_horizons(spark: SparkSession, data_dir: str, horizons: Sequence[int] = (5, 20), run_at=None) -> DataFrame:
     """The movement table over caller-chosen horizons."""
     t = resolve_run_instant(bronze(spark, data_dir), run_at)
-    return movement_gold(silver(spark, data_dir), t, horizons)
+    return movement_gold(_gold_silver(spark, data_dir), t, horizons)
 
 
 def gold_refresh(spark: SparkSession, data_dir: str, run_at=None, gold_dir: str | None = None) -> DataFrame:
@@ -104,7 +110,7 @@ def gold_refresh(spark: SparkSession, data_dir: str, run_at=None, gold_dir: str
     root = gold_dir or fresh_dir(spark, "gold")
     lake_root(spark)
     # Materialise silver once in the shared checkpoint folder; both tables read it.
-    s = silver(spark, data_dir).checkpoint(eager=True)
+    s = _gold_silver(spark, data_dir).checkpoint(eager=True)
     written = []
     for name, table in ((MONTHLY_TABLE, monthly_gold(s, t)), (MOVEMENT_TABLE, movement_gold(s, t))):
         table.write.mode("overwrite").parquet(f"{root}/{name}")
@@ -116,7 +122,7 @@ def gold_refresh(spark: SparkSession, data_dir: str, run_at=None, gold_dir: str
 
 def _movement(spark: SparkSession, data_dir: str, run_at=None) -> DataFrame:
     t = resolve_run_instant(bronze(spark, data_dir), run_at)
-    return movement_gold(silver(spark, data_dir), t)
+    return movement_gold(_gold_silver(spark, data_dir), t)
 
 
 def price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pricelake.jobs.silver import bronze, silver
 from pricelake.operators import approx, reports
 from pricelake.operators.movement import conform
 from pricelake.operators.versions import latest_version, quarantine_invalid
+from pricelake.plans.silver import GOLD_INPUT_COLUMNS
 from pricelake.sources.tables import fresh_dir, read_input
 
 
@@ -24,7 +25,7 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_series(spark: SparkSession, data_dir: str, as_of=None, max_age_days: int = 30) -> DataFrame:
     """Series whose latest valid bar is older than the cutoff."""
-    return reports.stale_series(silver(spark, data_dir), as_of, max_age_days)
+    return reports.stale_series(silver(spark, data_dir, GOLD_INPUT_COLUMNS), as_of, max_age_days)
 
 
 def cross_feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,12 +45,12 @@ def fetch_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekdays missing inside each series' silver history."""
-    return reports.history_gaps(silver(spark, data_dir))
+    return reports.history_gaps(silver(spark, data_dir, GOLD_INPUT_COLUMNS))
 
 
 def feed_coverage_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series and valid bars per feed and year."""
-    return reports.feed_coverage(silver(spark, data_dir))
+    return reports.feed_coverage(silver(spark, data_dir, GOLD_INPUT_COLUMNS))
 
 
 def quarantine_invalid_bars(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
@@ -61,17 +62,17 @@ def quarantine_invalid_bars(spark: SparkSession, data_dir: str, quarantine_dir:
 
 def approx_distinct_series_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate series trading per feed and day."""
-    return approx.distinct_series_daily(silver(spark, data_dir))
+    return approx.distinct_series_daily(silver(spark, data_dir, GOLD_INPUT_COLUMNS))
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate return percentiles per feed and year."""
-    return approx.return_quantiles(silver(spark, data_dir))
+    return approx.return_quantiles(silver(spark, data_dir, GOLD_INPUT_COLUMNS))
 
 
 def approx_monthly_median_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median close per stock and month."""
-    return approx.monthly_median_close(conform(silver(spark, data_dir), keep_feed=False))
+    return approx.monthly_median_close(conform(silver(spark, data_dir, GOLD_INPUT_COLUMNS), keep_feed=False))
 
 
 def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,4 +82,4 @@ def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_volume_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest-volume series per feed and year."""
-    return approx.top_volume_series(silver(spark, data_dir))
+    return approx.top_volume_series(silver(spark, data_dir, GOLD_INPUT_COLUMNS))

@@ -10,6 +10,7 @@ from pricelake.operators.versions import as_of, latest_version as latest, valid_
 from pricelake.plans.silver import (
     build_silver,
     build_silver_bucketed,
+    GOLD_INPUT_COLUMNS,
     changed_series,
     default_buckets,
     read_silver,
@@ -47,7 +48,7 @@ def daily_return(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _current_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid(latest(bronze(spark, data_dir)))
+    return valid(latest(bronze(spark, data_dir).select(*GOLD_INPUT_COLUMNS)))
 
 
 def moving_average(spark: SparkSession, data_dir: str, rows: int = 7) -> DataFrame:
@@ -62,9 +63,13 @@ def rolling_volatility(spark: SparkSession, data_dir: str, rows: int = 30) -> Da
     return out.select(*SERIES_KEY, "date", f"`{rows}_day_volatility`")
 
 
-def silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver computed from bronze, not stored."""
-    return build_silver(bronze(spark, data_dir))
+def silver(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Silver computed from bronze, not stored; ``columns`` limits the bronze
+    columns read (the versioning order columns are always kept)."""
+    rows = bronze(spark, data_dir)
+    if columns is not None:
+        rows = rows.select(*columns)
+    return build_silver(rows)
 
 
 def silver_refresh(spark: SparkSession, data_dir: str, silver_dir: str | None = None, buckets: int | None = None) -> DataFrame:

@@ -17,6 +17,10 @@ from pricelake.functions.numeric import is_missing
 
 VERSION_KEY = ["source_system", "lakehouse_pk"]
 VERSION_ORDER = ["lakehouse_load_ts", "open", "high", "low", "close", "volume"]
+# Compared after the order columns: identity of the bar first, then feed extras.
+# With this order a caller may drop the extras before versioning and keep exactly
+# the values it would have kept.
+PAYLOAD_FIRST = ["date", "source_table"]
 
 
 def _quoted(name: str) -> Column:
@@ -40,6 +44,7 @@ def latest_version(
     key = list(key)
     order = list(order)
     rest = [c for c in bars.columns if c not in key and c not in order]
+    rest = [c for c in PAYLOAD_FIRST if c in rest] + [c for c in rest if c not in PAYLOAD_FIRST]
     packed = F.struct(*[_quoted(c).alias(f"o{i}") for i, c in enumerate(order)], *[_quoted(c) for c in rest])
     best = bars.groupBy(*[_quoted(k) for k in key]).agg(F.max(packed).alias("_v"))
 

@@ -53,7 +53,12 @@ def build_silver(
     that many current bars) have their windows split across tasks.
     """
     hot = hot_groups(bronze, SERIES_KEY, hot_rows)
-    return with_indicators(valid_prices(latest_version(bronze)), average_rows, volatility_rows, hot=hot, **split)
+    current = valid_prices(latest_version(bronze))
+    if not hot:
+        # Hashing by ticker alone satisfies the series windows and every later
+        # step keyed by stock (the ticker), so gold reuses this one shuffle.
+        current = current.repartition("source_table")
+    return with_indicators(current, average_rows, volatility_rows, hot=hot, **split)
 
 
 def build_silver_bucketed(
@@ -71,6 +76,12 @@ def build_silver_bucketed(
     return with_indicators(current, average_rows, volatility_rows, series=series, hot=hot)
 
 
+# Bronze columns the gold layer and the indicators need; the rest are feed extras.
+GOLD_INPUT_COLUMNS = [
+    "date", "open", "high", "low", "close", "volume", "source_table", "lakehouse_load_ts", "lakehouse_pk", "source_system",
+]
+
+
 def silver_columns(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in SILVER_COLUMNS])
 
