@@ -121,3 +121,9 @@ def silver_incremental_refresh(
     changed = changed_series(old_bronze, new_bronze)
     refresh_changed_series(spark, path, new_bronze, changed, fresh_dir(spark, "silver-staging"), buckets)
     return read_silver(spark, path)
+
+
+def silver_as_of(spark: SparkSession, data_dir: str, instant="2026-01-01T00:00:00+00:00") -> DataFrame:
+    """Silver rebuilt from bronze as it stood at ``instant``: the input a gold
+    refresh saw then, for reproducing past reports."""
+    return build_silver(as_of(bronze(spark, data_dir), instant))
