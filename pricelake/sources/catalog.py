@@ -18,8 +18,14 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def create_namespace(spark: SparkSession, namespace: str) -> None:
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote(namespace)}")
+def create_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
+    """Create the namespace if missing; a new one is placed at ``location`` when given
+    (by default under the shared lake folder, not the process's working directory)."""
+    if location is None:
+        from pricelake.sources.tables import lake_root
+
+        location = f"{lake_root(spark).rstrip('/')}/catalog/{namespace}.db"
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote(namespace)} LOCATION '{location}'")
 
 
 def _drop_external(spark: SparkSession, namespace: str, table: str) -> None:
