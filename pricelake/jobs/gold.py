@@ -11,6 +11,7 @@ from pricelake.jobs.clock import resolve_run_instant
 from pricelake.jobs.silver import bronze, silver
 from pricelake.plans.silver import GOLD_INPUT_COLUMNS
 from pricelake.operators import movement as mv
+from pricelake.operators.alerts import price_alerts as crossing_thresholds
 from pricelake.operators.segments import DEFAULT_HOT_ROWS, hot_groups
 from pricelake.operators.summaries import monthly_summary as summarize, report_order, trailing_years as since
 from pricelake.plans.gold import MONTHLY_TABLE, MOVEMENT_TABLE, alert_rows, monthly_gold, movement_gold
@@ -127,9 +128,7 @@ def _movement(spark: SparkSession, data_dir: str, run_at=None) -> DataFrame:
 
 def price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movement rows whose 1-, 10- or 30-row change crosses its threshold."""
-    from pricelake.operators.alerts import price_alerts as crossing
-
-    return crossing(_movement(spark, data_dir))
+    return crossing_thresholds(_movement(spark, data_dir))
 
 
 def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.operators.movement import stack_frames
 from pricelake.operators.indicators import SERIES_KEY, daily_return as return_expr, with_indicators
 from pricelake.operators.versions import as_of, latest_version as latest, valid_prices as valid
 from pricelake.plans.silver import (
@@ -94,10 +95,7 @@ def feed_routing(spark: SparkSession, data_dir: str, silver_dir: str | None = No
     ]
     if not parts:
         return spark.createDataFrame([], "source_system string, silver_rows long, series long")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return stack_frames(parts)
 
 
 def silver_incremental_refresh(

@@ -13,6 +13,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.operators.movement import stack_frames
+
 
 def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -113,9 +115,4 @@ def scan_namespaces(spark: SparkSession, namespaces: Iterable[str]) -> DataFrame
                     "*", F.lit(namespace).alias("namespace"), F.lit(t.name).alias("table_name")
                 )
             )
-    if not frames:
-        return None
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
+    return stack_frames(frames) if frames else None

@@ -8,7 +8,6 @@ the session's checkpoint directory, which on a cluster is shared storage.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -52,20 +51,6 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{lake_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read.option("basePath", path) if os.sep in path or "/" in path else spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """True when a committed table is readable at ``path``."""
     try:

@@ -7,7 +7,7 @@ import pytest
 
 from pricelake.jobs import bronze, daily, quality
 from pricelake.operators.quality import QualityGateFailed
-from tests.test_loads import failures, objects, status
+from tests.test_loads import status
 
 
 def files_with_times(folder):

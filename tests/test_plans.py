@@ -1,7 +1,6 @@
 """The physical plans have the shape the design relies on."""
 
 import contextlib
-import datetime as dt
 import io
 
 from pricelake.jobs import gold, quality, silver
