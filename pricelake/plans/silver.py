@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.operators.indicators import SERIES_KEY, with_indicators
+from pricelake.operators.joins import broadcast_if_bounded
 from pricelake.operators.segments import DEFAULT_HOT_ROWS, hot_groups
 from pricelake.operators.versions import latest_version, valid_prices
 from pricelake.sources.schemas import SILVER_COLUMNS
@@ -139,6 +140,10 @@ def refresh_changed_series(
     affected = [(r.source_system, r[BUCKET]) for r in keyed.select("source_system", BUCKET).distinct().collect()]
     if not affected:
         return 0
+    # The changed series are counted once, so joins against them broadcast only
+    # when that count is within the limit; a heavy series never meets its key in
+    # one task of a shuffled join.
+    changed = broadcast_if_bounded(changed, changed.count())
     in_affected = None
     for feed, bucket in affected:
         cond = (F.col("source_system") == F.lit(feed)) & (F.col(BUCKET) == F.lit(bucket))
