@@ -12,20 +12,21 @@ from pyspark.sql import functions as F
 
 from pricelake.operators.quality import defect_counts
 from pricelake.sources.landing import configured
-from pricelake.streaming.store import Snapshots
+from pricelake.streaming.store import Snapshots, stream_partitions
 
 KEYS = ["source_system", "source_table"]
 
 
 def run_upserting(aggregated: DataFrame, table: Snapshots, keys: list[str], checkpoint: str) -> None:
     """Run an aggregation in update mode, upserting each batch's totals into ``table``."""
-    query = (
-        aggregated.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, epoch: table.upsert(batch, keys, epoch))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with stream_partitions(aggregated.sparkSession):
+        query = (
+            aggregated.writeStream.outputMode("update")
+            .foreachBatch(lambda batch, epoch: table.upsert(batch, keys, epoch))
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
 
 

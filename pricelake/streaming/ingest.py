@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pricelake.plans.bronze import stamp_lineage
 from pricelake.sources.landing import ingest_datasets, ingest_history
+from pricelake.streaming.store import stream_partitions
 
 INGEST_COLUMNS = [
     "date", "open", "high", "low", "close", "volume",
@@ -40,4 +41,5 @@ def append_to_bronze(rows: DataFrame, bronze_path: str, checkpoint: str, availab
         .partitionBy("source_system")
         .outputMode("append")
     )
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    with stream_partitions(rows.sparkSession):
+        return (writer.trigger(availableNow=True) if available_now else writer).start()

@@ -27,7 +27,7 @@ from pricelake.operators.versions import latest_version, valid_price_condition
 from pricelake.plans.gold import alert_rows
 from pricelake.plans.silver import BUCKET, default_buckets, series_bucket, stored_buckets, write_layout
 from pricelake.sources.schemas import BRONZE_COLUMNS, INDICATOR_COLUMNS, SILVER_COLUMNS
-from pricelake.streaming.store import Snapshots, read_partitions, replace_partitions
+from pricelake.streaming.store import Snapshots, read_partitions, replace_partitions, stream_partitions
 
 VALID = "_valid"
 VIEWS = ("latest_bar", "monthly_summary", "price_alerts")
@@ -113,6 +113,7 @@ def run_silver_stream(
     """Run the silver stream over ``bronze_stream`` until it has consumed what is there."""
     updater = SilverUpdater(root, buckets, views, as_of_year)
     writer = bronze_stream.writeStream.foreachBatch(updater).option("checkpointLocation", checkpoint)
-    query = (writer.trigger(availableNow=True) if trigger_once else writer).start()
+    with stream_partitions(bronze_stream.sparkSession):
+        query = (writer.trigger(availableNow=True) if trigger_once else writer).start()
     query.awaitTermination() if trigger_once else query.processAllAvailable()
     return updater

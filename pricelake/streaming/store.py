@@ -2,12 +2,35 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.sources.tables import exists
 
 
+def default_state_partitions(spark: SparkSession) -> int:
+    """Shuffle and state partitions for a new stream: the session's setting, but
+    not more than the cores that run one micro-batch (at least 8)."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200") or 200)
+    return min(configured, max(8, spark.sparkContext.defaultParallelism))
+
+
+@contextmanager
+def stream_partitions(spark: SparkSession, partitions: int | None = None):
+    """Start streams inside this block to give them ``partitions`` shuffle and state
+    partitions. A stream copies the session's settings when it starts (and keeps
+    its state partitioning in its checkpoint), so the session is restored after."""
+    n = partitions or default_state_partitions(spark)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield n
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], staging: str) -> None:
     """Rewrite the partitions present in ``df`` and keep every other partition.
 
