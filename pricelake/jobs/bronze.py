@@ -134,7 +134,7 @@ def bronze_load(
     run = fetch_run(spark, data_dir)
     t = resolve_run_instant(run.bronze, run_at)
     status = run.status()
-    fresh = plan.new_rows(run.history, run.datasets, status, run.manifest(), t, run.config_rows)
+    fresh = plan.new_rows(run.history, run.datasets, run.failures, run.manifest(), t, run.config_rows)
     path = bronze_dir or fresh_dir(spark, "bronze")
     plan.replace_loaded(run.bronze, fresh, run.config_rows).write.mode("overwrite").partitionBy("source_system").parquet(path)
     if on_failure == "raise":
@@ -149,7 +149,7 @@ def incremental_bronze_load(
     run = fetch_run(spark, data_dir)
     t = resolve_run_instant(run.bronze, run_at)
     manifest = run.manifest()
-    fresh = plan.new_rows(run.history, run.datasets, run.status(), manifest, t, run.config_rows)
+    fresh = plan.new_rows(run.history, run.datasets, run.failures, manifest, t, run.config_rows)
     path = bronze_dir or fresh_dir(spark, "bronze")
     plan.append_incremental(run.bronze, fresh, manifest, overlap_days, run.config_rows).write.mode("overwrite").partitionBy(
         "source_system"
@@ -162,5 +162,5 @@ def landing_vs_bronze_diff(spark: SparkSession, data_dir: str, run_at=None) -> D
     run = fetch_run(spark, data_dir)
     t = resolve_run_instant(run.bronze, run_at)
     status = run.status()
-    fresh = plan.new_rows(run.history, run.datasets, status, run.manifest(), t, run.config_rows)
+    fresh = plan.new_rows(run.history, run.datasets, run.failures, run.manifest(), t, run.config_rows)
     return plan.landing_diff(run.bronze, fresh, status, run.config_rows)

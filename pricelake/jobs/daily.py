@@ -63,7 +63,7 @@ def daily_refresh(
     status = _step(spark, f"{folder}/load_status", lambda p: run.status().write.mode("overwrite").parquet(p))
 
     def load_bronze(p: str) -> None:
-        fresh = bronze_plan.new_rows(run.history, run.datasets, status, manifest, t, run.config_rows)
+        fresh = bronze_plan.new_rows(run.history, run.datasets, run.failures, manifest, t, run.config_rows)
         bronze_plan.replace_loaded(run.bronze, fresh, run.config_rows).write.mode("overwrite").partitionBy("source_system").parquet(p)
 
     bronze = _step(spark, f"{folder}/bronze", load_bronze)

@@ -143,7 +143,7 @@ def old_bronze(spark):
 def test_bronze_load_replaces_loaded_keeps_empty_and_failed(spark):
     s, h, d = status(spark)
     manifest = build_manifest(feeds(spark), objects(spark))
-    fresh = plan.new_rows(h, d, s, manifest, RUN, config_rows=5)
+    fresh = plan.new_rows(h, d, failures(spark), manifest, RUN, config_rows=5)
     out = plan.replace_loaded(old_bronze(spark), fresh, config_rows=5).collect()
     by = {}
     for r in out:
@@ -157,7 +157,7 @@ def test_bronze_load_replaces_loaded_keeps_empty_and_failed(spark):
 def test_incremental_load_appends_with_overlap(spark):
     s, h, d = status(spark)
     manifest = build_manifest(feeds(spark), objects(spark))
-    fresh = plan.new_rows(h, d, s, manifest, RUN, config_rows=5)
+    fresh = plan.new_rows(h, d, failures(spark), manifest, RUN, config_rows=5)
     out = plan.append_incremental(old_bronze(spark), fresh, manifest, overlap_days=7, config_rows=5)
     aaa = out.where(F.col("source_table") == "AAA").collect()
     assert len(aaa) == 4
