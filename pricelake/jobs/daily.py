@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,13 @@ def run_folder(spark: SparkSession, data_dir: str, t, lake_dir: str | None = Non
     return f"{root}/run={t.strftime('%Y%m%dT%H%M%S')}-{tag}"
 
 
+def _together(*steps: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Run independent steps as concurrent Spark jobs; re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def _step(spark: SparkSession, path: str, build: Callable[[str], None]) -> DataFrame:
     if not exists(spark, path):
         build(path)
@@ -67,22 +75,30 @@ def daily_refresh(
         bronze_plan.replace_loaded(run.bronze, fresh, run.config_rows).write.mode("overwrite").partitionBy("source_system").parquet(p)
 
     bronze = _step(spark, f"{folder}/bronze", load_bronze)
-    validation = _step(
-        spark,
-        f"{folder}/validation",
-        lambda p: q.failing_cells(q.profile(q.with_configured_series(q.defect_counts(bronze), run.objects)))
-        .write.mode("overwrite").parquet(p),
-    )
     buckets = default_buckets(spark)
-    _step(
-        spark,
-        f"{folder}/silver",
-        lambda p: write_silver(build_silver_bucketed(bronze.select(*BRONZE_COLUMNS), buckets), p, buckets),
+    # Validation and silver both read only bronze, and the two gold tables only
+    # silver: each pair runs as concurrent Spark jobs from two driver threads.
+    validation, _ = _together(
+        lambda: _step(
+            spark,
+            f"{folder}/validation",
+            lambda p: q.failing_cells(q.profile(q.with_configured_series(q.defect_counts(bronze), run.objects)))
+            .write.mode("overwrite").parquet(p),
+        ),
+        lambda: _step(
+            spark,
+            f"{folder}/silver",
+            lambda p: write_silver(build_silver_bucketed(bronze.select(*BRONZE_COLUMNS), buckets), p, buckets),
+        ),
     )
     silver = read_silver(spark, f"{folder}/silver")
-    _step(spark, f"{folder}/gold/{MONTHLY_TABLE}", lambda p: monthly_gold(silver, t).write.mode("overwrite").parquet(p))
-    movement = _step(
-        spark, f"{folder}/gold/{MOVEMENT_TABLE}", lambda p: movement_gold(silver, t).write.mode("overwrite").parquet(p)
+    _, movement = _together(
+        lambda: _step(
+            spark, f"{folder}/gold/{MONTHLY_TABLE}", lambda p: monthly_gold(silver, t).write.mode("overwrite").parquet(p)
+        ),
+        lambda: _step(
+            spark, f"{folder}/gold/{MOVEMENT_TABLE}", lambda p: movement_gold(silver, t).write.mode("overwrite").parquet(p)
+        ),
     )
     alerts = _step(spark, f"{folder}/alerts", lambda p: alert_rows(movement).write.mode("overwrite").parquet(p))
 
