@@ -37,15 +37,19 @@ def tokenizer_path(folder: str | None, file: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], file)
 
 
-def saved(frame: DataFrame) -> DataFrame:
-    """`frame` written to the shared checkpoint folder, so that a lost executor costs no recomputation.
+def shared_folder(spark: SparkSession) -> str:
+    """The session's `spark.checkpoint.dir`, which all machines of a cluster share.
 
-    A session without `spark.checkpoint.dir` (a local one) gets a folder beside its warehouse.
+    A session without one (a local one) gets a folder beside its warehouse.
     """
+    return spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints"
+
+
+def saved(frame: DataFrame) -> DataFrame:
+    """`frame` written to the shared folder, so that a lost executor costs no recomputation."""
     context = frame.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
-        folder = frame.sparkSession.conf.get("spark.checkpoint.dir", None)
-        context.setCheckpointDir(folder or f"{frame.sparkSession.conf.get('spark.sql.warehouse.dir')}/_checkpoints")
+        context.setCheckpointDir(shared_folder(frame.sparkSession))
     return frame.checkpoint()
 
 
@@ -64,3 +68,8 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str, most: int = 2_00
             own = offsets[start : stop + 1]
             yield batch.slice(start, stop - start), data[own[0] : own[-1]], own - own[0]
             start = stop
+
+
+def sent_if_small(frame: DataFrame, most_rows: int = 500_000) -> DataFrame:
+    """A saved frame of narrow rows, marked for broadcast if it is counted at `most_rows` or fewer; else as it is."""
+    return F.broadcast(frame) if frame.limit(most_rows + 1).count() <= most_rows else frame
