@@ -20,7 +20,7 @@ _BASE = int(_RANDOM[256]) | 1
 _INVERSE = pow(_BASE, -1, 2**64)
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_SEGMENT = 1 << 20
+_SEGMENT = 1 << 19
 
 
 @cache
@@ -45,7 +45,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values:
         low = starts[at]
         to = int(np.searchsorted(starts, low + _SEGMENT))
         high = int(ends[at:to].max())
-        n = 1 << max(21, int(high - low).bit_length())  # few different lengths, so that the powers are kept
+        n = 1 << max(20, int(high - low).bit_length())  # few different lengths, so that the powers are kept
         sums = np.zeros(high - low + 1, np.uint64)
         np.cumsum(values[data[low:high]] * _powers(_BASE, n)[: high - low], out=sums[1:])
         s = starts[at:to] - low

@@ -100,7 +100,7 @@ class Fertility:
             self.pieces.clear()
         split = [t.split() for t in texts]
         distinct = [set(own) for own in split]
-        new = list(set().union(*distinct) - self.pieces.keys())
+        new = list(set().union(*distinct).difference(self.pieces))
         self.pieces.update(zip(new, (np.array(ids, "<u4").tobytes() for ids in self.model.encode(new, num_threads=1)), strict=True))
         for text, own, some in zip(texts, split, distinct, strict=True):
             ids = np.frombuffer(b"".join(map(self.pieces.__getitem__, own)), "<u4")

@@ -32,7 +32,7 @@ from pricelake.llm.texts import read_table, saved, sent_if_small, text_blocks
 LEAST = 100
 #: Window starts handled at once, anchors that a map task gathers before it sends them, and anchors or
 #: bytes of surroundings that one task sorts.
-_SEGMENT, _GATHERED, PART_ANCHORS, PART_BYTES = 1 << 20, 1_500_000, 1_000_000, 4_000_000
+_SEGMENT, _GATHERED, PART_ANCHORS, PART_BYTES = 1 << 18, 250_000, 400_000, 1_500_000
 NO_ID = -(2**63)
 _ANCHOR = np.dtype([("gram", "<u8"), ("around", "<u8"), ("doc_id", "<i8"), ("text_key", "<i8"), ("at", "<i8"), ("left", "u1"), ("right", "u1")])
 
@@ -131,7 +131,8 @@ def repeated_spans(docs: DataFrame, least: int = LEAST, id_column: str = "doc_id
             left = np.minimum(least // 2, at - offsets[text])
             right = np.minimum(least, offsets[text + 1] - at)
             own = np.zeros(len(at), _ANCHOR)
-            own["gram"], own["left"], own["right"], own["at"] = grams, left, right, at - offsets[text]
+            own["gram"] = mix(grams + np.uint64(1))  # anchors have small hashes; spread them over the parts
+            own["left"], own["right"], own["at"] = left, right, at - offsets[text]
             own["around"] = mix(span_hashes(data, at - left, at + right) + left.astype(np.uint64))
             own["doc_id"] = block.column("doc_id").fill_null(NO_ID).to_numpy()[text]
             own["text_key"] = block.column("text_key").to_numpy()[text]

@@ -53,19 +53,22 @@ def saved(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch], column: str, most: int = 2_000_000) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def text_blocks(batches: Iterator[pa.RecordBatch], column: str, most: int = 1_000_000) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of the batches with about `most` bytes of text each: (slice, its UTF-8 bytes, row offsets into them).
 
-    A null text has no bytes. A longer text comes whole, in a slice of its own.
+    A null text has no bytes. A longer text comes whole, in a slice of its own. Nothing is copied.
     """
     for batch in batches:
-        text = batch.column(column).cast(pa.large_string()).fill_null("")
-        offsets = np.frombuffer(text.buffers()[1], np.int64)[text.offset : text.offset + len(text) + 1]
+        text = batch.column(column)
+        if text.null_count:
+            text = text.fill_null("")
+        kind = np.int64 if pa.types.is_large_string(text.type) else np.int32
+        offsets = np.frombuffer(text.buffers()[1], kind)[text.offset : text.offset + len(text) + 1] if len(text) else np.zeros(1, kind)
         data = np.frombuffer(text.buffers()[2] or b"", np.uint8)
         start = 0
         while start < len(text):
-            stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + most, "right")) - 1)
-            own = offsets[start : stop + 1]
+            stop = max(start + 1, int(np.searchsorted(offsets, int(offsets[start]) + most, "right")) - 1)
+            own = offsets[start : stop + 1].astype(np.int64)
             yield batch.slice(start, stop - start), data[own[0] : own[-1]], own - own[0]
             start = stop
 

@@ -44,9 +44,9 @@ class ChunkEncoder:
             self.chunks.clear()
         # A leading newline makes every chunk follow a space or newline; its id is cut off again.
         split = [None if t[-1:] in ("", " ", "\n") or t[0] in " \n" or any(s in t for s in _OTHER_SPACE) else f"\n{t}".replace("\n", " \n").split(" ")[1:] for t in texts]
-        new = set().union(*[s for s in split if s]) - self.chunks.keys()
+        new = set().union(*[s for s in split if s]).difference(self.chunks)
         marked = {c for c in new if c[-1] in self.marks and c[-2:-1].isalpha()}
-        self._remember((new - marked) | {c[:-1] for c in marked} - self.chunks.keys())
+        self._remember((new - marked) | {c[:-1] for c in marked}.difference(self.chunks))
         self.chunks.update((c, self.chunks[c[:-1]] + self.marks[c[-1]]) for c in marked)
         whole = iter(self._whole([t for t, s in zip(texts, split, strict=True) if s is None]))
         return [next(whole) if s is None else b"".join(map(self.chunks.__getitem__, s))[4:] for s in split]
