@@ -189,7 +189,7 @@ def repeated_spans(docs: DataFrame, least: int = LEAST, id_column: str = "doc_id
     edges = met.where("gram <> 0")
     pieces = 1 + edges.count() * (least + least // 2) // PART_BYTES
     wanted = saved(by_document(edges, edges=F.collect_list(F.struct("gram", "span"))))
-    surroundings = docs.join(sent_if_small(wanted, 100_000), own).dropDuplicates(["own_id", "own_key"]).select("own_id", "own_key", "text", "edges").mapInArrow(cut, "gram long, doc_id long, text_key long, start long, around binary")
+    surroundings = docs.join(sent_if_small(wanted, 100_000), own).select("own_id", "own_key", "text", "edges").mapInArrow(cut, "gram long, doc_id long, text_key long, start long, around binary")
     at_edges = surroundings.groupBy(F.pmod(F.xxhash64("gram"), F.lit(pieces))).applyInArrow(settle, "doc_id long, text_key long, span long")
     spans = saved(by_document(met.where("gram = 0").select("doc_id", "text_key", "span").unionByName(at_edges), spans=F.collect_list("span")))
     return docs.join(sent_if_small(spans, 100_000), own, "left").select("doc_id", "text", "spans")
