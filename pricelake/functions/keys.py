@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 
 def split_key_list(c: Column | str) -> Column:
-    """Split a configured key string on commas, trim each part, drop empty parts."""
+    """Split a configured key string on commas, trim white space off each part, drop empty parts."""
     col = F.col(c) if isinstance(c, str) else c
-    parts = F.transform(F.split(col, ","), lambda p: F.trim(p))
+    parts = F.transform(F.split(col, ","), lambda p: F.regexp_replace(p, r"^\s+|\s+$", ""))
     return F.filter(parts, lambda p: p != F.lit(""))
 
 

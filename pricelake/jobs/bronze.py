@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricelake.jobs.clock import resolve_run_instant
 from pricelake.plans import bronze as plan
 from pricelake.sources import landing, manifest as mf
-from pricelake.sources.tables import fresh_dir, read_input
+from pricelake.sources.tables import fresh_dir, read_input, saved_report
 
 
 class LoadFailed(RuntimeError):
@@ -108,13 +108,12 @@ def bronze_lineage(spark: SparkSession, data_dir: str, run_at=None) -> DataFrame
 
 
 def _raise_on_failed_feeds(status: DataFrame, raising_feeds) -> None:
-    failed = (
-        status.where((F.col("status") == "failed") & F.col("source_system").isin(list(raising_feeds)))
-        .select("source_system", "source_table").limit(50).collect()
-    )
-    if failed:
-        names = ", ".join(f"{r.source_system}/{r.source_table}" for r in failed)
-        raise LoadFailed(f"fetch failed for {names}")
+    """Write the outcome of every object, then fail if one of a raising feed failed."""
+    status, path = saved_report(status, "load-status")
+    failed = status.where((F.col("status") == "failed") & F.col("source_system").isin(list(raising_feeds)))
+    first = failed.orderBy("source_system", "source_table").first()
+    if first:
+        raise LoadFailed(f"fetch failed for {failed.count()} object(s), first {first.source_system}/{first.source_table}; every outcome is in {path}")
 
 
 def bronze_load(

@@ -24,7 +24,7 @@ from pricelake.plans import bronze as bronze_plan
 from pricelake.plans.gold import MONTHLY_TABLE, MOVEMENT_TABLE, alert_rows, monthly_gold, movement_gold
 from pricelake.plans.silver import build_silver_bucketed, default_buckets, read_silver, write_silver
 from pricelake.sources.schemas import BRONZE_COLUMNS
-from pricelake.sources.tables import exists, lake_root
+from pricelake.sources.tables import committed, lake_root
 
 
 class RunFailed(RuntimeError):
@@ -45,7 +45,7 @@ def _together(*steps: Callable[[], DataFrame]) -> list[DataFrame]:
 
 
 def _step(spark: SparkSession, path: str, build: Callable[[str], None]) -> DataFrame:
-    if not exists(spark, path):
+    if not committed(spark, path):
         build(path)
     return spark.read.parquet(path)
 
@@ -107,9 +107,9 @@ def daily_refresh(
         if validation.limit(1).count() > 0:
             problems.append("bronze validation failed")
         failed = status.where((F.col("status") == "failed") & F.col("source_system").isin(list(raising_feeds)))
-        names = [f"{r.source_system}/{r.source_table}" for r in failed.limit(50).collect()]
-        if names:
-            problems.append("fetch failed for " + ", ".join(names))
+        first = failed.orderBy("source_system", "source_table").first()
+        if first:
+            problems.append(f"fetch failed for {failed.count()} object(s), first {first.source_system}/{first.source_table}")
         if problems:
             raise RunFailed("; ".join(problems) + f" (outputs in {folder})")
     return alerts

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,9 @@ from pricelake.jobs.silver import bronze, silver
 from pricelake.plans.silver import GOLD_INPUT_COLUMNS
 from pricelake.operators import movement as mv
 from pricelake.operators.alerts import price_alerts as crossing_thresholds
-from pricelake.operators.segments import DEFAULT_HOT_ROWS, hot_groups
 from pricelake.operators.summaries import monthly_summary as summarize, report_order, trailing_years as since
 from pricelake.plans.gold import MONTHLY_TABLE, MOVEMENT_TABLE, alert_rows, monthly_gold, movement_gold
-from pricelake.sources.tables import fresh_dir, lake_root
+from pricelake.sources.tables import fresh_dir
 
 
 def _gold_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,21 +38,14 @@ def conformed_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return _conformed(spark, data_dir, keep_feed=False)
 
 
-def _hot_stocks(spark: SparkSession, data_dir: str) -> list[tuple]:
-    """Stocks whose bronze rows alone exceed the split threshold: a cheap superset
-    of the stocks with that many conformed rows."""
-    raw = bronze(spark, data_dir).select(F.col("source_table").alias("stock_name"))
-    return hot_groups(raw, ["stock_name"], DEFAULT_HOT_ROWS)
-
-
 def horizon_change(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Per conformed row: the close ``n`` rows earlier and the change since."""
-    return mv.horizon_change(_conformed(spark, data_dir), n, hot=_hot_stocks(spark, data_dir))
+    return mv.horizon_change(_conformed(spark, data_dir), n, hot=[])
 
 
 def min_history(spark: SparkSession, data_dir: str, horizons: Sequence[int] = (10, 30)) -> DataFrame:
     """Conformed rows with enough earlier rows for every horizon."""
-    return mv.min_history(_conformed(spark, data_dir), horizons, hot=_hot_stocks(spark, data_dir))
+    return mv.min_history(_conformed(spark, data_dir), horizons, hot=[])
 
 
 def latest_bar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,14 +54,14 @@ def latest_bar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trailing_years(spark: SparkSession, data_dir: str, as_of_year: int | None = None, years: int = 10) -> DataFrame:
-    """Conformed rows of the run year and the ``years`` before it."""
-    year = _run_year(spark, data_dir, as_of_year)
+    """Conformed rows of a year, by default the current one in UTC, and the ``years`` before it."""
+    year = as_of_year if as_of_year is not None else dt.datetime.now(dt.timezone.utc).year
     return since(_conformed(spark, data_dir, keep_feed=False), year, years)
 
 
 def monthly_summary(spark: SparkSession, data_dir: str, as_of_year: int | None = None, years: int = 10) -> DataFrame:
     """Per stock and month of the trailing years: rounded means and extremes."""
-    return summarize(trailing_years(spark, data_dir, as_of_year, years))
+    return summarize(trailing_years(spark, data_dir, _run_year(spark, data_dir, as_of_year), years))
 
 
 def monthly_summary_sorted(spark: SparkSession, data_dir: str, as_of_year: int | None = None) -> DataFrame:
@@ -83,11 +76,11 @@ def monthly_summary_per_feed(spark: SparkSession, data_dir: str, as_of_year: int
     return summarize(rows, keys=("source_system", "stock_name"))
 
 
-def gold_monthly_refresh(spark: SparkSession, data_dir: str, run_at=None, gold_dir: str | None = None) -> DataFrame:
-    """Replace the monthly gold table and return it."""
+def gold_monthly_refresh(spark: SparkSession, data_dir: str, run_at=None, gold_dir: str | None = None, as_of_year: int | None = None) -> DataFrame:
+    """Replace the monthly gold table and return it; it ends with ``as_of_year``, by default the run's year."""
     t = resolve_run_instant(bronze(spark, data_dir), run_at)
     path = f"{gold_dir or fresh_dir(spark, 'gold')}/{MONTHLY_TABLE}"
-    monthly_gold(_gold_silver(spark, data_dir), t).write.mode("overwrite").parquet(path)
+    monthly_gold(_gold_silver(spark, data_dir), t, as_of_year).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -109,9 +102,10 @@ def gold_refresh(spark: SparkSession, data_dir: str, run_at=None, gold_dir: str
     """Refresh both gold tables from one silver with one instant; report rows written."""
     t = resolve_run_instant(bronze(spark, data_dir), run_at)
     root = gold_dir or fresh_dir(spark, "gold")
-    lake_root(spark)
-    # Materialise silver once in the shared checkpoint folder; both tables read it.
-    s = _gold_silver(spark, data_dir).checkpoint(eager=True)
+    # Write silver once; each table reads only its columns and dates of it.
+    silver_path = fresh_dir(spark, "gold-silver")
+    _gold_silver(spark, data_dir).write.parquet(silver_path)
+    s = spark.read.parquet(silver_path)
     written = []
     for name, table in ((MONTHLY_TABLE, monthly_gold(s, t)), (MOVEMENT_TABLE, movement_gold(s, t))):
         table.write.mode("overwrite").parquet(f"{root}/{name}")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.operators import quality as q
-from pricelake.sources.tables import read_input
+from pricelake.sources.tables import read_input, saved_report
 
 
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,8 @@ def quality_gate(spark: SparkSession, data_dir: str, on_failure: str = "report")
     fails after every feed has been reported."""
     report = q.gate(q.verdict(_counts(spark, data_dir)), read_input(spark, data_dir, "integrations"))
     if on_failure == "raise":
-        q.raise_if_failed(report)
+        report, path = saved_report(report, "quality-gate")
+        q.raise_if_failed(report, report_path=path)
     return report
 
 
@@ -40,6 +41,8 @@ def bronze_validation_alert(spark: SparkSession, data_dir: str, on_failure: str
     fails after the report is complete when any series failed.
     """
     rows = q.failing_cells(q.profile(_counts(spark, data_dir)))
-    if on_failure == "raise" and rows.limit(1).count() > 0:
-        raise q.QualityGateFailed("bronze failed validation; see the reported series and columns")
+    if on_failure == "raise":
+        rows, path = saved_report(rows, "bronze-validation")
+        if not rows.isEmpty():
+            raise q.QualityGateFailed(f"bronze failed validation; series and columns are in {path}")
     return rows

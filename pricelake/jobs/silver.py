@@ -54,13 +54,13 @@ def _current_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def moving_average(spark: SparkSession, data_dir: str, rows: int = 7) -> DataFrame:
     """Mean close over each current bar and the ``rows - 1`` before it in its series."""
-    out = with_indicators(_current_bars(spark, data_dir), average_rows=rows)
+    out = with_indicators(_current_bars(spark, data_dir), average_rows=rows, hot=[])
     return out.select(*SERIES_KEY, "date", f"`{rows}_day_moving_avg`")
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str, rows: int = 30) -> DataFrame:
     """Sample deviation of the rounded return over each current bar and the ``rows - 1`` before it."""
-    out = with_indicators(_current_bars(spark, data_dir), volatility_rows=rows)
+    out = with_indicators(_current_bars(spark, data_dir), volatility_rows=rows, hot=[])
     return out.select(*SERIES_KEY, "date", f"`{rows}_day_volatility`")
 
 
@@ -86,7 +86,7 @@ def feed_routing(spark: SparkSession, data_dir: str, silver_dir: str | None = No
     path = silver_dir or fresh_dir(spark, "silver")
     buckets = default_buckets(spark)
     write_silver(build_silver_bucketed(bronze(spark, data_dir), buckets), path, buckets)
-    feeds = [r[0] for r in spark.read.parquet(path).select("source_system").distinct().collect()]
+    feeds = [r[0] for r in read_silver(spark, path).select("source_system").distinct().collect()]
     parts = [
         read_silver(spark, path, feed).groupBy("source_system").agg(
             F.count(F.lit(1)).alias("silver_rows"), F.countDistinct("source_table").alias("series")

@@ -84,8 +84,8 @@ class QualityGateFailed(RuntimeError):
     """Raised after reporting, when at least one feed or series failed the audit."""
 
 
-def raise_if_failed(gate_rows: DataFrame, feed: str = "source_system") -> None:
+def raise_if_failed(gate_rows: DataFrame, feed: str = "source_system", report_path: str | None = None) -> None:
     """Fail the job when any feed failed; the per-feed report is small, one row per feed."""
     failed = [r[feed] for r in gate_rows.where(~F.col("passed")).select(feed).collect()]
     if failed:
-        raise QualityGateFailed(f"bronze failed validation for feed(s): {', '.join(sorted(failed))}")
+        raise QualityGateFailed(f"bronze failed validation for feed(s): {', '.join(sorted(failed))}" + (f"; the report is in {report_path}" if report_path else ""))

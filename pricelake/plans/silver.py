@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricelake.operators.indicators import SERIES_KEY, with_indicators
 from pricelake.operators.joins import broadcast_if_bounded
-from pricelake.operators.segments import DEFAULT_HOT_ROWS, hot_groups
+from pricelake.operators.segments import hot_groups
 from pricelake.operators.versions import latest_version, valid_prices
-from pricelake.sources.schemas import SILVER_COLUMNS
+from pricelake.sources.schemas import SILVER_COLUMNS, SILVER_SCHEMA
 from pricelake.sources.tables import exists
 
 BUCKET = "series_bucket"
@@ -45,31 +46,32 @@ def series_bucket(buckets: int, ticker: str = "source_table"):
 
 
 def build_silver(
-    bronze: DataFrame, average_rows: int = 7, volatility_rows: int = 30, hot_rows: int = DEFAULT_HOT_ROWS, **split
+    bronze: DataFrame, average_rows: int = 7, volatility_rows: int = 30, hot_rows: int | None = None, **split
 ) -> DataFrame:
     """Versioned, filtered bars with return, moving average and volatility.
 
-    Series with more than ``hot_rows`` bronze rows (a cheap superset of those with
-    that many current bars) have their windows split across tasks.
+    After versioning a series has one row per trading day, about 8,000 in thirty
+    years, however often it was loaded, so its window fits a task. For finer bars,
+    ``hot_rows`` splits the windows of series with more bronze rows than that.
     """
-    hot = hot_groups(bronze, SERIES_KEY, hot_rows)
+    hot = [] if hot_rows is None else hot_groups(bronze, SERIES_KEY, hot_rows)
     current = valid_prices(latest_version(bronze))
-    if not hot:
-        # Hashing by ticker alone satisfies the series windows and every later
-        # step keyed by stock (the ticker), so gold reuses this one shuffle.
-        current = current.repartition("source_table")
-    return with_indicators(current, average_rows, volatility_rows, hot=hot, **split)
+    if hot:
+        return with_indicators(current, average_rows, volatility_rows, hot=hot, **split)
+    # Hashing by ticker alone satisfies the series windows and every later
+    # step keyed by stock (the ticker), so gold reuses this one shuffle.
+    return with_indicators(current.repartition("source_table"), average_rows, volatility_rows, hot=[])
 
 
 def build_silver_bucketed(
-    bronze: DataFrame, buckets: int, average_rows: int = 7, volatility_rows: int = 30, hot_rows: int = DEFAULT_HOT_ROWS
+    bronze: DataFrame, buckets: int, average_rows: int = 7, volatility_rows: int = 30, hot_rows: int | None = None
 ) -> DataFrame:
     """Silver laid out for storage: one shuffle by (feed, bucket) feeds both the
     per-series windows and the partitioned write, so each stored partition is
-    written by one task into one file and no second exchange is planned. Series
-    with more than ``hot_rows`` bronze rows are split across tasks instead."""
+    written by one task into one file and no second exchange is planned.
+    ``hot_rows`` is as in ``build_silver``."""
     series = ["source_system", BUCKET, "source_table"]
-    hot = hot_groups(bronze.withColumn(BUCKET, series_bucket(buckets)), series, hot_rows)
+    hot = [] if hot_rows is None else hot_groups(bronze.withColumn(BUCKET, series_bucket(buckets)), series, hot_rows)
     current = valid_prices(latest_version(bronze)).withColumn(BUCKET, series_bucket(buckets))
     if not hot:
         current = current.repartition("source_system", BUCKET)
@@ -94,10 +96,13 @@ def write_silver(silver: DataFrame, path: str, buckets: int) -> None:
 
 
 def read_silver(spark, path: str, feed: str | None = None) -> DataFrame:
-    """Read stored silver, or one feed's part of it, in the silver column order."""
-    reader = spark.read.option("basePath", path)
-    df = reader.parquet(f"{path}/source_system={feed}") if feed is not None else reader.parquet(path)
-    return silver_columns(df)
+    """Read stored silver, or one feed's part of it, in the silver column order.
+
+    The declared schema also reads a table without rows. Rows without a ticker only
+    mark partitions that a refresh emptied.
+    """
+    df = spark.read.schema(SILVER_SCHEMA).parquet(path).where(F.col("source_table").isNotNull())
+    return silver_columns(df if feed is None else df.where(F.col("source_system") == feed))
 
 
 __all__ = ["SERIES_KEY", "build_silver", "build_silver_bucketed", "write_silver", "read_silver", "series_bucket"]
@@ -128,37 +133,36 @@ def refresh_changed_series(
 ) -> int:
     """Recompute silver for ``changed`` series and rewrite only their partitions.
 
-    Silver is partitioned by (feed, series bucket). The affected partitions are the
-    buckets of changed series (at most feeds x buckets, a small list). Their new
-    content, unchanged series' rows plus recomputed rows, is staged first, because
-    a table cannot be overwritten while it is being read, then swapped in with a
-    dynamic partition overwrite; every other partition keeps its files. Returns the
-    number of partitions rewritten.
+    Silver is partitioned by (feed, series bucket). The partitions of changed series
+    are picked by a semi-join, which prunes the scan. Their new content, unchanged
+    series' rows plus recomputed rows, is staged first, because a table cannot be
+    overwritten while it is being read, then swapped in with a dynamic partition
+    overwrite; every other partition keeps its files. A partition that loses its last
+    row gets one row without a ticker, or the old files would stay. Returns the number
+    of partitions rewritten.
     """
-    keyed = changed.withColumn(BUCKET, series_bucket(buckets))
-    affected = [(r.source_system, r[BUCKET]) for r in keyed.select("source_system", BUCKET).distinct().collect()]
-    if not affected:
+    place = ["source_system", BUCKET]
+    affected = changed.withColumn(BUCKET, series_bucket(buckets)).select(*place).distinct().checkpoint()
+    count = affected.count()
+    if not count:
         return 0
     # The changed series are counted once, so joins against them broadcast only
     # when that count is within the limit; a heavy series never meets its key in
     # one task of a shuffled join.
     changed = broadcast_if_bounded(changed, changed.count())
-    in_affected = None
-    for feed, bucket in affected:
-        cond = (F.col("source_system") == F.lit(feed)) & (F.col(BUCKET) == F.lit(bucket))
-        in_affected = cond if in_affected is None else in_affected | cond
-    stored = spark.read.parquet(silver_path).where(in_affected)
-    kept = stored.join(changed, list(SERIES_KEY), "left_anti")
+    affected = broadcast_if_bounded(affected, count)
+    stored = spark.read.schema(T.StructType([*SILVER_SCHEMA.fields, T.StructField(BUCKET, T.IntegerType())])).parquet(silver_path)
+    kept = stored.join(affected, place, "left_semi").join(changed, list(SERIES_KEY), "left_anti")
     rebuilt = build_silver_bucketed(new_bronze.join(changed, list(SERIES_KEY), "left_semi"), buckets)
-    content = kept.select(*[F.col(f"`{c}`") for c in SILVER_COLUMNS], BUCKET).unionByName(
-        rebuilt.select(*[F.col(f"`{c}`") for c in SILVER_COLUMNS], BUCKET)
-    )
-    content.write.mode("overwrite").partitionBy("source_system", BUCKET).parquet(staging_path)
+    columns = [*(F.col(f"`{c}`") for c in SILVER_COLUMNS), F.col(BUCKET)]
+    kept.select(*columns).unionByName(rebuilt.select(*columns)).write.mode("overwrite").partitionBy(*place).parquet(staging_path)
+    content = spark.read.schema(stored.schema).parquet(staging_path)
+    emptied = affected.join(content.select(*place).distinct(), place, "left_anti")
     (
-        spark.read.parquet(staging_path)
+        content.unionByName(emptied, allowMissingColumns=True)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source_system", BUCKET)
+        .partitionBy(*place)
         .parquet(silver_path)
     )
-    return len(affected)
+    return count

@@ -2,11 +2,14 @@
 
 Tables are external: their files live in a folder this library writes, and the
 catalog only points at them. Replacing a table therefore swaps metadata and never
-deletes files; a managed table (files owned by the warehouse) is never replaced.
+deletes files. A managed table (files owned by the warehouse) makes room by taking a
+new name with `REPLACED` in it, so its files stay too; scans skip such tables.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections import Counter
 from collections.abc import Iterable
 from urllib.parse import unquote
 
@@ -30,20 +33,25 @@ def create_namespace(spark: SparkSession, namespace: str, location: str | None =
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote(namespace)} LOCATION '{location}'")
 
 
-def _drop_external(spark: SparkSession, namespace: str, table: str) -> None:
+#: Part of the name that a replaced managed table gets.
+REPLACED = "__replaced_"
+
+
+def _make_room(spark: SparkSession, namespace: str, table: str) -> None:
     full = f"{quote(namespace)}.{quote(table)}"
     if not spark.catalog.tableExists(table, namespace):
         return
     kind = spark.catalog.getTable(f"{namespace}.{table}").tableType
     if kind == "MANAGED":
-        raise RuntimeError(f"{namespace}.{table} is a managed table; refusing to replace files the warehouse owns")
-    spark.sql(f"DROP TABLE {full}")
+        spark.sql(f"ALTER TABLE {full} RENAME TO {quote(namespace)}.{quote(f'{table}{REPLACED}{uuid.uuid4().hex[:12]}')}")
+    else:
+        spark.sql(f"DROP TABLE {full}")
 
 
 def register_table(spark: SparkSession, namespace: str, table: str, location: str, fmt: str = "parquet") -> None:
     """Point ``namespace.table`` at files already written at ``location``."""
     create_namespace(spark, namespace)
-    _drop_external(spark, namespace, table)
+    _make_room(spark, namespace, table)
     spark.sql(f"CREATE TABLE {quote(namespace)}.{quote(table)} USING {fmt} LOCATION '{location}'")
 
 
@@ -90,12 +98,16 @@ def write_tables_by_key(
         namespace = unquote(ns_part[0].rsplit(prefix_ns, 1)[1])
         table = unquote(ns_part[1])
         folders[(namespace, table)] = folder
+    # The catalog keeps names in lower case.
+    listed = Counter((namespace.lower(), table.lower()) for namespace, table in folders)
+    if alike := sorted(name for name, times in listed.items() if times > 1):
+        raise ValueError(f"table names that differ only in case: {alike}")
     for (namespace, table), folder in sorted(folders.items()):
         register_table(spark, namespace, table, folder, fmt)
     if prune:
         for namespace in {ns for ns, _ in folders}:
             for t in spark.catalog.listTables(namespace):
-                if not t.isTemporary and (namespace, t.name) not in folders and t.tableType == "EXTERNAL":
+                if not t.isTemporary and (namespace.lower(), t.name.lower()) not in listed and t.tableType == "EXTERNAL":
                     spark.sql(f"DROP TABLE {quote(namespace)}.{quote(t.name)}")
     return sorted(folders)
 
@@ -108,7 +120,7 @@ def scan_namespaces(spark: SparkSession, namespaces: Iterable[str]) -> DataFrame
         if not spark.catalog.databaseExists(namespace):
             continue
         for t in spark.catalog.listTables(namespace):
-            if t.isTemporary or t.tableType == "TEMPORARY" or t.tableType == "VIEW":
+            if t.isTemporary or t.tableType == "TEMPORARY" or t.tableType == "VIEW" or REPLACED in t.name:
                 continue
             frames.append(
                 spark.table(f"{quote(namespace)}.{quote(t.name)}").select(

@@ -34,6 +34,7 @@ LOADED_BRONZE_SCHEMA = T.StructType(
 
 INDICATOR_COLUMNS = ["percentage_change_1d", "7_day_moving_avg", "30_day_volatility"]
 SILVER_COLUMNS = BRONZE_COLUMNS + INDICATOR_COLUMNS
+SILVER_SCHEMA = T.StructType(BRONZE_SCHEMA.fields + [T.StructField(c, T.DoubleType()) for c in INDICATOR_COLUMNS])
 
 CONFORMED_COLUMNS = ["stock_name", "date"] + PRICE_COLUMNS + INDICATOR_COLUMNS
 

@@ -51,8 +51,21 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{lake_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a write to ``path`` ended: its success marker is written last."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
+def saved_report(report: DataFrame, label: str) -> tuple[DataFrame, str]:
+    """The report as a written table, and its folder, for errors to name."""
+    path = fresh_dir(report.sparkSession, label)
+    report.write.parquet(path)
+    return report.sparkSession.read.schema(report.schema).parquet(path), path
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    """True when a committed table is readable at ``path``."""
+    """True when a table is readable at ``path``."""
     try:
         spark.read.parquet(path).schema
         return True

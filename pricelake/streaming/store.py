@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,46 +53,46 @@ def read_partitions(spark: SparkSession, path: str, partitions: list[dict]) -> D
     """Rows of the listed partitions of a partitioned table; ``None`` if it does not exist."""
     if not exists(spark, path):
         return None
-    cond = None
-    for values in partitions:
-        part = None
-        for col, value in values.items():
-            c = F.col(col) == F.lit(value)
-            part = c if part is None else part & c
-        cond = part if cond is None else cond | part
-    return spark.read.parquet(path).where(cond)
+    listed = spark.createDataFrame(partitions)
+    return spark.read.parquet(path).join(F.broadcast(listed), listed.columns, "left_semi")
 
 
 class Snapshots:
     """A small table rewritten whole by each micro-batch, as numbered snapshots.
 
-    Snapshot ``n`` lives in ``<path>/snapshot=<n>``; a one-row pointer table names
-    the current one. Writing a snapshot again for the same batch gives the same
-    files, so a replayed batch is harmless.
+    Each write goes to a folder of its own, and one more row in the `_written` table
+    then names it; nothing is overwritten. Batch ``n`` builds on the last snapshot
+    before ``n``, so a replayed batch gives the same table, and a stop at any point
+    leaves the previous one readable.
     """
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
-        self.pointer = f"{self.path}/_current"
+        self.written = f"{self.path}/_written"
 
-    def current(self, spark: SparkSession) -> DataFrame | None:
-        if not exists(spark, self.pointer):
+    def current(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        """The newest snapshot, or the newest of an earlier batch than ``before``."""
+        if not exists(spark, self.written):
             return None
-        n = spark.read.parquet(self.pointer).first()["snapshot"]
-        return spark.read.parquet(f"{self.path}/snapshot={n}")
+        rows = spark.read.parquet(self.written)
+        rows = rows if before is None else rows.where(F.col("snapshot") < before)
+        last = rows.orderBy(F.desc("snapshot"), F.desc("at")).first()
+        return None if last is None else spark.read.parquet(last["folder"])
 
     def write(self, df: DataFrame, snapshot: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/snapshot={snapshot}")
-        df.sparkSession.createDataFrame([(snapshot,)], "snapshot long").write.mode("overwrite").parquet(self.pointer)
+        folder = f"{self.path}/snapshot={snapshot}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(folder)
+        row = [(snapshot, time.time_ns(), folder)]
+        df.sparkSession.createDataFrame(row, "snapshot long, at long, folder string").coalesce(1).write.mode("append").parquet(self.written)
 
     def upsert(self, updates: DataFrame, keys: list[str], snapshot: int) -> None:
         """Replace rows whose ``keys`` appear in ``updates``; keep the rest."""
-        old = self.current(updates.sparkSession)
+        old = self.current(updates.sparkSession, snapshot)
         merged = updates if old is None else old.join(updates.select(*keys).distinct(), keys, "left_anti").unionByName(updates)
         self.write(merged, snapshot)
 
     def replace_groups(self, groups: DataFrame, fresh: DataFrame, keys: list[str], snapshot: int) -> None:
         """Drop every row of the ``groups`` (by ``keys``) and add ``fresh`` rows."""
-        old = self.current(fresh.sparkSession)
+        old = self.current(fresh.sparkSession, snapshot)
         merged = fresh if old is None else old.join(groups.select(*keys).distinct(), keys, "left_anti").unionByName(fresh)
         self.write(merged, snapshot)
