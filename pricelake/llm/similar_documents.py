@@ -5,7 +5,7 @@ missed and no list of pairs is built:
 
 1. Routing. A set's shingles fall into segments by hash. Similar sets differ in so few shingles that at
    least one segment is the same in both, so documents that share a segment go to one block. Unrelated
-   documents practically never share one, however many passages they have in common.
+   documents rarely share one, even with passages in common; those that do are told apart in step 3.
 2. Pivots. Each member of a block is compared with the block's pivot. Near copies of one text all link
    to it, so a block of any size shrinks to the few members that don't.
 3. T-occurrence search. Those few query the whole block, in chunks, through inverted lists: the short
@@ -231,10 +231,11 @@ def similarity_links(docs: DataFrame, sets: DataFrame, size: int, percent: int)
         for _, data, offsets in text_blocks(batches, "text"):
             own = {k: s.tobytes() for s in shingle_sets(data, offsets, size) if len(s) and (k := set_digest(s)) not in seen}
             seen |= own.keys()
-            yield pa.RecordBatch.from_arrays([pa.array(list(own), pa.int64()), pa.array(list(own.values()), pa.binary())], names=["node", "tokens"])
+            level = np.searchsorted(_levels(percent)[0], [len(t) // 8 for t in own.values()], "right")
+            yield pa.RecordBatch.from_arrays([pa.array(list(own), pa.int64()), pa.array(list(own.values()), pa.binary()), pa.array(level, pa.int64())], names=["node", "tokens", "level"])
 
     near = docs.join(sent_if_small(first), F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi").select("text")
-    members = saved(near.mapInArrow(tokens, "node long, tokens binary").join(sent_if_small(blocks), "node"))
+    members = saved(near.mapInArrow(tokens, "node long, tokens binary, level long").join(sent_if_small(blocks), "node"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -243,17 +244,21 @@ def similarity_links(docs: DataFrame, sets: DataFrame, size: int, percent: int)
                 a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
                 common = len(np.intersect1d(a, b, assume_unique=True))
                 linked.append(100 * common >= percent * (len(a) + len(b) - common))
-            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("node"), pa.array(linked, pa.bool_())], names=["block", "node", "core"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("block", "node", "level")), pa.array(linked, pa.bool_())], names=["block", "node", "level", "core"])
 
     pivots = members.where("node = block").select("block", F.col("tokens").alias("pivot")).dropDuplicates(["block"])
-    checked = saved(members.join(pivots, "block").select("block", "node", "tokens", "pivot").mapInArrow(compare, "block long, node long, core boolean"))
-
-    # Blocks whose members all link to the pivot are done.
-    left = checked.groupBy("block").agg(F.ceil(F.count("*") / CHUNK_MEMBERS).alias("chunks"), F.bool_and("core").alias("done")).where("NOT done")
-    left = saved(checked.join(left, "block").select("block", "node", "core", "chunks").distinct())
-    opened = members.join(sent_if_small(left), ["block", "node"])
-    asked = opened.where("NOT core").withColumns({"chunk": F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)), "query": F.lit(True)})
-    dealt = opened.withColumns({"chunk": F.pmod(F.xxhash64("node"), "chunks"), "query": F.lit(False)}).unionByName(asked)
+    checked = saved(members.join(pivots, "block").select("block", "node", "level", "tokens", "pivot").mapInArrow(compare, "block long, node long, level long, core boolean"))
+
+    # Blocks whose members all link to the pivot are done. The others are dealt by size class and chunk,
+    # and a query goes to the chunks of the classes that it can link with.
+    left = checked.join(checked.where("NOT core").select("block").distinct(), "block", "left_semi").distinct()
+    left = saved(left.select("block", "node", "core", "level"))
+    chunks = saved(left.groupBy("block", F.col("level").alias("class")).agg(F.ceil(F.count("*") / CHUNK_MEMBERS).alias("chunks")))
+    opened = members.join(sent_if_small(left.drop("level")), ["block", "node"])
+    asked = opened.where("NOT core").withColumn("class", F.explode(F.array(*(F.col("level") + k for k in (-1, 0, 1)))))
+    asked = asked.join(sent_if_small(chunks), ["block", "class"]).withColumns({"chunk": F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)), "query": F.lit(True)})
+    dealt = opened.withColumn("class", F.col("level")).join(sent_if_small(chunks), ["block", "class"])
+    dealt = dealt.withColumns({"chunk": F.pmod(F.xxhash64("node"), "chunks"), "query": F.lit(False)}).unionByName(asked)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, rows = None, []
@@ -263,16 +268,16 @@ def similarity_links(docs: DataFrame, sets: DataFrame, size: int, percent: int)
             return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
 
         for batch in batches:
-            for block, chunk, *row in zip(*(batch.column(c).to_pylist() for c in ("block", "chunk", "node", "tokens", "core", "query")), strict=True):
-                if (block, chunk) != key:
+            for *place, node, tokens, core, query in zip(*(batch.column(c).to_pylist() for c in ("block", "class", "chunk", "node", "tokens", "core", "query")), strict=True):
+                if place != key:
                     if rows:
                         yield answer()
-                    key, rows = (block, chunk), []
-                rows.append(tuple(row))
+                    key, rows = place, []
+                rows.append((node, tokens, core, query))
         if rows:
             yield answer()
 
-    links = dealt.repartition("block", "chunk").sortWithinPartitions("block", "chunk").mapInArrow(search, "a long, b long")
+    links = dealt.repartition("block", "class", "chunk").sortWithinPartitions("block", "class", "chunk").mapInArrow(search, "a long, b long")
     return links.unionByName(checked.where("core AND node <> block").select(F.col("node").alias("a"), F.col("block").alias("b")))
 
 
