@@ -1,11 +1,12 @@
-"""Exact similarity join of documents on word shingles, reported as groups of linked documents.
+"""Similarity join of documents on word shingles, reported as groups of linked documents.
 
-Two documents link when the Jaccard similarity of their shingle sets reaches a threshold. No link is
-missed and no list of pairs is built:
+Two documents link when the Jaccard similarity of their shingle sets reaches a threshold. Every reported
+link is checked exactly, and no list of pairs is built:
 
-1. Routing. A set's shingles fall into segments by hash. Similar sets differ in so few shingles that at
-   least one segment is the same in both, so documents that share a segment go to one block. Unrelated
-   documents rarely share one, even with passages in common; those that do are told apart in step 3.
+1. Routing. Sets that share a signature go to one block. Signatures are made of the least shingles under
+   random orders, and there are so many of them that a pair at the threshold fails to meet with a chance
+   of 1e-10, and a more similar one with less. Documents that only have passages in common hardly ever
+   meet; those that do are told apart in step 3.
 2. Pivots. Each member of a block is compared with the block's pivot. Near copies of one text all link
    to it, so a block of any size shrinks to the few members that don't.
 3. T-occurrence search. Those few query the whole block, in chunks, through inverted lists: the short
@@ -31,8 +32,10 @@ from pricelake.llm.components import connected
 from pricelake.llm.hashing import BYTES_LOWER, mix, shingles, span_hashes, words
 from pricelake.llm.texts import fresh_name, read_table, saved, sent_if_small, text_blocks
 
-#: Members of a block that one task indexes at a time, and bytes of segments that one task sorts.
+#: Members of a block that one task indexes at a time, and bytes of signatures that one task sorts.
 CHUNK_MEMBERS, PART_BYTES = 2_000, 24_000_000
+#: Orders joined in one signature, and the chance that a pair just at the threshold shares none.
+BAND_ROWS, MISSED = 7, 1e-10
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarray]:
@@ -55,52 +58,47 @@ def set_digest(tokens: np.ndarray) -> int:
 
 
 @cache
-def _levels(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Size classes of sets: (least size, segments, empty segments allowed) of each.
-
-    A set links only with sets of its own class and the neighbouring ones. Within them, linked sets
-    differ in at most (100 - percent) / percent of the class's greatest size, and each difference
-    changes one segment.
-    """
-    least, segments, spare = [1], [], []
+def size_classes(percent: int) -> np.ndarray:
+    """Least size of each class of sets. A set links only with sets of its own class and the neighbouring ones."""
+    least = [1]
     while least[-1] < 2**40:
-        following = least[-1] * 100 // percent + 1
-        changed = (following - 1) * (100 - percent) // percent
-        empty = (changed + 1) * np.exp(-least[-1] / (changed + 1))
-        spare.append(int(np.ceil(1.5 * empty)) if empty > 0.05 else 0)
-        segments.append(changed + 1 + spare[-1])
-        least.append(following)
-    return np.array(least), np.array(segments), np.array(spare)
+        least.append(least[-1] * 100 // percent + 1)
+    return np.array(least)
+
+
+@cache
+def band_multipliers(percent: int) -> np.ndarray:
+    """Odd multipliers that order shingles at random, one row per band of `BAND_ROWS`."""
+    bands = int(np.ceil(np.log(MISSED) / np.log(1 - (percent / 100) ** BAND_ROWS))) if percent < 100 else 1
+    return np.random.Generator(np.random.PCG64(7)).integers(0, 2**32, (bands, BAND_ROWS), np.uint32) | np.uint32(1)
 
 
-def segment_signatures(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+def band_signatures(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """(signature, index of its set): sets that link share at least one signature.
 
-    A set signs the segments of its own size class and of the class below. Only segments with shingles
-    count; a set with more empty ones than spared is dealt anew with another seed, on top, until it has few.
+    A band's signature joins the least shingles under `BAND_ROWS` random orders. Sets too small to link
+    with any other set have none.
     """
-    least, segments, spare = _levels(percent)
     sizes = np.array([len(s) for s in sets])
-    index = np.flatnonzero(sizes)
-    own = np.searchsorted(least, sizes[index], "right") - 1
-    index, level = np.concatenate([index, index[own > 0]]), np.concatenate([own, own[own > 0] - 1])
-    out, seed = [], 0
-    while len(index):
-        tokens = mix(np.concatenate([sets[i] for i in index]) + np.uint64(seed * 0x9E3779B9))
-        n = segments[level]
-        base = np.append(0, np.cumsum(n))
-        place = np.repeat(base[:-1], sizes[index]) + (tokens % np.repeat(n, sizes[index]).astype(np.uint64)).astype(np.int64)
-        tokens = mix(tokens)
-        count = np.bincount(place, minlength=base[-1])
-        low = np.bincount(place, (tokens & np.uint64(0xFFFFFFFF)).astype(float), base[-1]).astype(np.uint64)
-        high = np.bincount(place, (tokens >> np.uint64(32)).astype(float), base[-1]).astype(np.uint64)
-        of = np.repeat(np.arange(len(index)), n)
-        where = (np.arange(base[-1]) - base[of]) + (level[of] << 24) + (seed << 48)
-        full = count > 0
-        out.append((mix(mix(low + mix(high)) + where.astype(np.uint64))[full], index[of[full]]))
-        again = n - np.bincount(of[full], minlength=len(index)) > spare[level]
-        index, level, seed = index[again], level[again], seed + 1
-    return (np.concatenate([s for s, _ in out]), np.concatenate([i for _, i in out])) if out else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    index = np.flatnonzero((100 - percent) * sizes >= percent)
+    if not len(index):
+        return np.zeros(0, np.uint64), index
+    multipliers = band_multipliers(percent)
+    out = np.empty((len(multipliers), len(index)), np.uint64)
+    at = 0
+    while at < len(index):  # blocks of shingles that stay in the processor's cache, or one long set
+        to = max(at + 1, int(np.searchsorted(np.cumsum(sizes[index[at:]]), 50_000, "right")) + at)
+        tokens = (np.concatenate([sets[i] for i in index[at:to]]) >> np.uint64(32)).astype(np.uint32)
+        starts = np.append(0, np.cumsum(sizes[index[at:to]])[:-1])
+        ordered = np.empty_like(tokens)
+        for band, row in enumerate(multipliers):
+            signature = np.full(to - at, band, np.uint64)
+            for multiplier in row:
+                np.multiply(tokens, multiplier, out=ordered)
+                signature = mix(signature * np.uint64(0x9E3779B97F4A7C15) + np.minimum.reduceat(ordered, starts))
+            out[band, at:to] = signature
+        at = to
+    return out.ravel(), np.tile(index, len(multipliers))
 
 
 def _meet(signatures: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -134,7 +132,7 @@ def candidate_blocks(docs: DataFrame, size: int, percent: int, parts: int) -> Da
             if not sets:
                 continue
             seen |= sets.keys()
-            signatures, of = segment_signatures(list(sets.values()), percent)
+            signatures, of = band_signatures(list(sets.values()), percent)
             found.append((signatures, np.array(list(sets), np.int64)[of]))
             if sum(len(s) for s, _ in found) > 2_000_000:
                 yield from rows(found)
@@ -222,7 +220,7 @@ def document_sets(docs: DataFrame, size: int) -> DataFrame:
 
 def similarity_links(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
     """(a, b) pairs of linked nodes that connect each group of similar sets."""
-    parts = 1 + int((sets.agg(F.sum("n_shingles")).first()[0] or 0) * 8 // PART_BYTES)
+    parts = 1 + sets.count() * len(band_multipliers(percent)) * 16 // PART_BYTES
     blocks = candidate_blocks(docs, size, percent, parts).withColumnRenamed("component", "block")
     first = saved(sets.join(blocks, "node").groupBy("node").agg(F.min("doc_id").alias("wanted")).select("wanted").distinct())
 
@@ -231,7 +229,7 @@ def similarity_links(docs: DataFrame, sets: DataFrame, size: int, percent: int)
         for _, data, offsets in text_blocks(batches, "text"):
             own = {k: s.tobytes() for s in shingle_sets(data, offsets, size) if len(s) and (k := set_digest(s)) not in seen}
             seen |= own.keys()
-            level = np.searchsorted(_levels(percent)[0], [len(t) // 8 for t in own.values()], "right")
+            level = np.searchsorted(size_classes(percent), [len(t) // 8 for t in own.values()], "right")
             yield pa.RecordBatch.from_arrays([pa.array(list(own), pa.int64()), pa.array(list(own.values()), pa.binary()), pa.array(level, pa.int64())], names=["node", "tokens", "level"])
 
     near = docs.join(sent_if_small(first), F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi").select("text")
