@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.llm.texts import LOWER, UPPER, read_table, saved
+from pricelake.llm.texts import LOWER, UPPER, read_table, saved, sent_if_small
 
 #: (verdict, host/path): a rule fits its host and all subdomains where the path starts with the rule's.
 RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"))
@@ -87,11 +87,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
     fits = lambda path: F.get(F.filter("rules", lambda r: F.startswith(path, r.path)), F.lit(0))
     whole = F.when(fits(F.lit("/")).verdict == "allow", 1).when(fits(F.lit("/")).verdict == "block", -1).otherwise(0)
     ranks = spread(ruled.select("host", whole.alias("seed")), saved(host_edges(parted)))
-    known = ruled.join(ranks, "host", "left").fillna(0.0, ["trust", "distrust"])
+    known = saved(ruled.join(ranks, "host", "left").fillna(0.0, ["trust", "distrust"]))
     best = fits(F.col("path"))
     by_links = F.when(F.col("distrust") > F.col("trust"), "block").otherwise("allow")
-    # One row per host: small beside the pages, and a host with very many pages is split by the join.
-    return parted.drop("html").join(known, "host", "left").select("page_id", "host", "path", best.rule.alias("rule"), F.coalesce(best.verdict, by_links).alias("verdict"), "trust", "distrust")
+    # One row per host, sent to the pages where it is small, so a host with very many pages is not gathered.
+    return parted.drop("html").join(sent_if_small(known, 200_000), "host", "left").select("page_id", "host", "path", best.rule.alias("rule"), F.coalesce(best.verdict, by_links).alias("verdict"), "trust", "distrust")
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
