@@ -27,14 +27,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.llm.hashing import mix, span_hashes
-from pricelake.llm.texts import read_table, saved, sent_if_small, text_blocks
+from pricelake.llm.texts import read_table, saved, text_blocks
 
 LEAST = 100
 #: Window starts handled at once, anchors that a map task gathers before it sends them, and anchors or
 #: bytes of surroundings that one task sorts.
 _SEGMENT, _GATHERED, PART_ANCHORS, PART_BYTES = 1 << 18, 250_000, 400_000, 1_500_000
 NO_ID = -(2**63)
-_ANCHOR = np.dtype([("gram", "<u8"), ("around", "<u8"), ("doc_id", "<i8"), ("text_key", "<i8"), ("at", "<i8"), ("left", "u1"), ("right", "u1")])
+_PLACE = [("doc_id", "<i8"), ("text_key", "<i4"), ("at", "<i4"), ("left", "u1"), ("right", "u1")]
+_ANCHOR = np.dtype([("gram", "<u8"), ("around", "<u8"), *_PLACE])
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -77,7 +78,27 @@ def _first_of(rows: np.ndarray, keys: tuple[str, ...]) -> tuple[np.ndarray, np.n
 
 def _spans(rows: np.ndarray) -> np.ndarray:
     """Surroundings as start * 256 + length."""
-    return ((rows["at"] - rows["left"]) << 8) + rows["left"] + rows["right"]
+    at, left = rows["at"].astype(np.int64), rows["left"].astype(np.int64)
+    return ((at - left) << 8) + left + rows["right"]
+
+
+def packed_places(rows: np.ndarray) -> bytes:
+    """Where anchors lie, compressed: ids as differences, and bytes of equal weight side by side."""
+    rows = rows.copy()
+    rows["doc_id"] = np.diff(rows["doc_id"], prepend=0)
+    planes = [np.ascontiguousarray(rows[c]).view(np.uint8).reshape(len(rows), np.dtype(kind).itemsize).T.tobytes() for c, kind in _PLACE]
+    return pa.compress(b"".join(planes), codec="zstd", asbytes=True)
+
+
+def unpacked_places(data: bytes, n: int) -> np.ndarray:
+    """The `n` anchors of `packed_places`, without their hashes."""
+    rows = np.zeros(n, _ANCHOR)
+    widths = [np.dtype(kind).itemsize for _, kind in _PLACE]
+    planes = np.frombuffer(pa.decompress(data, n * sum(widths), codec="zstd", asbytes=True), np.uint8).reshape(sum(widths), n)
+    for (c, kind), own in zip(_PLACE, np.split(planes, np.cumsum(widths)[:-1]), strict=True):
+        rows[c] = np.frombuffer(own.T.tobytes(), kind)
+    rows["doc_id"] = np.cumsum(rows["doc_id"])
+    return rows
 
 
 def repeated_suffixes(around: list[bytes], doc_id: np.ndarray, start: np.ndarray, least: int = LEAST) -> tuple[np.ndarray, np.ndarray]:
@@ -110,7 +131,7 @@ def repeated_suffixes(around: list[bytes], doc_id: np.ndarray, start: np.ndarray
 
 def repeated_spans(docs: DataFrame, least: int = LEAST, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(doc_id, text, spans): spans holds start * 256 + length of repeated pieces in bytes, in no order, overlapping; null without any."""
-    docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
+    docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text")).withColumn("text_key", F.hash("text").cast("long"))
     parts = 1 + int((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) * 2 // (least // 2 + 2) // PART_ANCHORS)
 
     def rows(found: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -119,9 +140,9 @@ def repeated_spans(docs: DataFrame, least: int = LEAST, id_column: str = "doc_id
         part = anchor["gram"] >> np.uint64(32)
         cuts = np.searchsorted(part, np.arange(1, parts, dtype=np.uint64) * np.uint64(2**32 // parts))
         for k, (own, done) in enumerate(zip(np.split(anchor, cuts), np.array_split(settled, parts), strict=True)):
-            own = own[np.lexsort((own["at"], own["doc_id"]))]  # runs of a document compress well
-            columns = [pa.array([np.ascontiguousarray(own[c]).tobytes()], pa.binary()) for c in _ANCHOR.names]
-            yield pa.RecordBatch.from_arrays([pa.array([k], pa.int64()), *columns, pa.array([done.tobytes()], pa.binary())], names=["part", *_ANCHOR.names, "settled"])
+            own, done = (a[np.lexsort((a["at"], a["doc_id"]))] for a in (own, done))  # runs of a document compress well
+            columns = own["gram"].tobytes(), own["around"].tobytes(), packed_places(np.concatenate([own, done]))
+            yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([len(own) + len(done)]), *(pa.array([c], pa.binary()) for c in columns)], names=["part", "n", "gram", "around", "places"])
 
     def anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[np.ndarray] = []
@@ -144,12 +165,14 @@ def repeated_spans(docs: DataFrame, least: int = LEAST, id_column: str = "doc_id
             yield from rows(found)
 
     def meet(table: pa.Table) -> pa.Table:
-        joined = {c: np.frombuffer(b"".join(table[c].to_pylist()), _ANCHOR[c]) for c in _ANCHOR.names}
-        anchor = np.zeros(len(joined["gram"]), _ANCHOR)
-        for c, values in joined.items():
-            anchor[c] = values
-        anchor, begins, first = _first_of(anchor, ("gram", "around"))
-        settled = np.concatenate([np.frombuffer(b"".join(table["settled"].to_pylist()), _ANCHOR), anchor[~first]])
+        found, settled = [], []
+        for n, gram, around, places in zip(*(table[c].to_pylist() for c in ("n", "gram", "around", "places")), strict=True):
+            own, done = np.split(unpacked_places(places, n), [len(gram) // 8])
+            own["gram"], own["around"] = np.frombuffer(gram, "<u8"), np.frombuffer(around, "<u8")
+            found.append(own)
+            settled.append(done)
+        anchor, begins, first = _first_of(np.concatenate(found), ("gram", "around"))
+        settled = np.concatenate([*settled, anchor[~first]])
         # One occurrence of each surroundings, where a string has more than one.
         kinds = anchor[begins]
         edge = np.zeros(len(kinds), bool)
@@ -159,17 +182,16 @@ def repeated_spans(docs: DataFrame, least: int = LEAST, id_column: str = "doc_id
         edge = kinds[edge]
         both = np.concatenate([settled, edge])
         gram = np.concatenate([np.zeros(len(settled), np.int64), (edge["gram"] | np.uint64(1)).view(np.int64)])
-        return pa.table({"doc_id": both["doc_id"], "text_key": both["text_key"], "gram": gram, "span": _spans(both)})
+        return pa.table({"doc_id": both["doc_id"], "text_key": both["text_key"].astype(np.int64), "gram": gram, "span": _spans(both)})
 
-    schema = ", ".join(["part long", *(f"{c} binary" for c in _ANCHOR.names), "settled binary"])
-    met = saved(docs.mapInArrow(anchor_rows, schema).groupBy("part").applyInArrow(meet, "doc_id long, text_key long, gram long, span long"))
+    met = saved(docs.mapInArrow(anchor_rows, "part long, n long, gram binary, around binary, places binary").groupBy("part").applyInArrow(meet, "doc_id long, text_key long, gram long, span long"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["gram", "doc_id", "text_key", "start", "around"]
         for batch in batches:
             found = []
-            for doc_id, key, text, edges in zip(*(batch.column(c).to_pylist() for c in ("own_id", "own_key", "text", "edges")), strict=True):
-                data = text.encode()
+            for doc_id, key, text, edges in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "own_key", "text", "edges")), strict=True):
+                data, doc_id = text.encode(), NO_ID if doc_id is None else doc_id
                 found += [(e["gram"], doc_id, key, e["span"] >> 8, data[e["span"] >> 8 : (e["span"] >> 8) + (e["span"] & 255)]) for e in edges]
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found, strict=True)], names=names)
@@ -184,15 +206,17 @@ def repeated_spans(docs: DataFrame, least: int = LEAST, id_column: str = "doc_id
         spans = ((start[text[begins]] + offset[begins]) << 8) + offset[ends] - offset[begins] + least
         return pa.table({"doc_id": ids[text[begins]], "text_key": keys[text[begins]], "span": spans})
 
-    own = F.coalesce("doc_id", F.lit(NO_ID)).eqNullSafe(F.col("own_id")) & (F.col("text_key") == F.col("own_key"))
-    by_document = lambda frame, **columns: frame.groupBy(F.col("doc_id").alias("own_id"), F.col("text_key").alias("own_key")).agg(*(c.alias(n) for n, c in columns.items()))
+    # Both joins read the same shuffled texts: they are planned in one query and alike, so Spark moves the texts once.
+    texts = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(NO_ID)).alias("own_id"), F.col("text_key").alias("own_key"))
+    with_texts = lambda frame, column: texts.join(
+        frame.groupBy(F.col("doc_id").alias("own_id"), F.col("text_key").alias("own_key")).agg(column).hint("merge"), ["own_id", "own_key"], "left")
     edges = met.where("gram <> 0")
     pieces = 1 + edges.count() * (least + least // 2) // PART_BYTES
-    wanted = saved(by_document(edges, edges=F.collect_list(F.struct("gram", "span"))))
-    surroundings = docs.join(sent_if_small(wanted, 100_000), own).select("own_id", "own_key", "text", "edges").mapInArrow(cut, "gram long, doc_id long, text_key long, start long, around binary")
+    wanted = with_texts(edges, F.collect_list(F.struct("gram", "span")).alias("edges")).where("edges IS NOT NULL")
+    surroundings = wanted.select("doc_id", "own_key", "text", "edges").mapInArrow(cut, "gram long, doc_id long, text_key long, start long, around binary")
     at_edges = surroundings.groupBy(F.pmod(F.xxhash64("gram"), F.lit(pieces))).applyInArrow(settle, "doc_id long, text_key long, span long")
-    spans = saved(by_document(met.where("gram = 0").select("doc_id", "text_key", "span").unionByName(at_edges), spans=F.collect_list("span")))
-    return docs.join(sent_if_small(spans, 100_000), own, "left").select("doc_id", "text", "spans")
+    spans = met.where("gram = 0").select("doc_id", "text_key", "span").unionByName(at_edges)
+    return with_texts(spans, F.collect_list("span").alias("spans")).select("doc_id", "text", "spans")
 
 
 def merged(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
