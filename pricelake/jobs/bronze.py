@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricelake.jobs.clock import resolve_run_instant
 from pricelake.plans import bronze as plan
-from pricelake.sources import landing, manifest as mf
+from pricelake.sources import landing, manifest as mf, remote
 from pricelake.sources.tables import fresh_dir, read_input, saved_report
 
 
@@ -43,8 +43,7 @@ class FetchRun:
         if not validate:
             return mf.build_manifest(self.feeds, self.objects, validate=False)
         if self._manifest is None:
-            built = mf.build_manifest(self.feeds, self.objects, validate=True)
-            self._manifest = mf.materialize_small(built, self.config_rows)
+            self._manifest, _ = saved_report(mf.build_manifest(self.feeds, self.objects, validate=True), "manifest")
         return self._manifest
 
     def status(self) -> DataFrame:
@@ -141,6 +140,29 @@ def bronze_load(
     return plan.bronze_shape(spark.read.parquet(path))
 
 
+def fetch_to_bronze(
+    spark: SparkSession, data_dir: str, fetch_history, fetch_dataset, run_at=None, bronze_dir: str | None = None, **fetching
+) -> DataFrame:
+    """Fetch every configured object from its vendor and load what came into bronze.
+
+    Feeds with a database code are fetched page by page with ``fetch_dataset``, the
+    others whole with ``fetch_history``; ``fetching`` goes to both fetches. The outcome
+    is landed first, so every object is requested once, then loaded as ``bronze_load``
+    does. Returns the new bronze.
+    """
+    objects, old = read_input(spark, data_dir, "feed_objects"), read_input(spark, data_dir, "bronze_bars")
+    manifest, _ = saved_report(mf.build_manifest(read_input(spark, data_dir, "integrations"), objects), "manifest")
+    t, config_rows = resolve_run_instant(old, run_at), objects.count()
+    whole = manifest.where(F.col("source_database").isNull())
+    history = remote.land(remote.fetch_histories(whole, fetch_history, **fetching), fresh_dir(spark, "fetched-histories"))
+    datasets = remote.land(remote.fetch_datasets(manifest, fetch_dataset, **fetching), fresh_dir(spark, "fetched-datasets"))
+    failures = remote.errors_of(history).unionByName(remote.errors_of(datasets))
+    fresh = plan.new_rows(remote.bars_of(history), remote.bars_of(datasets).dropDuplicates(), failures, manifest, t, config_rows)
+    path = bronze_dir or fresh_dir(spark, "bronze")
+    plan.replace_loaded(old, fresh, config_rows).write.mode("overwrite").partitionBy("source_system").parquet(path)
+    return plan.bronze_shape(spark.read.parquet(path))
+
+
 def incremental_bronze_load(
     spark: SparkSession, data_dir: str, run_at=None, overlap_days: int = 7, bronze_dir: str | None = None
 ) -> DataFrame:

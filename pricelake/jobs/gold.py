@@ -15,6 +15,7 @@ from pricelake.operators import movement as mv
 from pricelake.operators.alerts import price_alerts as crossing_thresholds
 from pricelake.operators.summaries import monthly_summary as summarize, report_order, trailing_years as since
 from pricelake.plans.gold import MONTHLY_TABLE, MOVEMENT_TABLE, alert_rows, monthly_gold, movement_gold
+from pricelake.sources.catalog import quote, register_table
 from pricelake.sources.tables import fresh_dir
 
 
@@ -98,8 +99,13 @@ def gold_movement_horizons(spark: SparkSession, data_dir: str, horizons: Sequenc
     return movement_gold(_gold_silver(spark, data_dir), t, horizons)
 
 
-def gold_refresh(spark: SparkSession, data_dir: str, run_at=None, gold_dir: str | None = None) -> DataFrame:
-    """Refresh both gold tables from one silver with one instant; report rows written."""
+def gold_refresh(
+    spark: SparkSession, data_dir: str, run_at=None, gold_dir: str | None = None, namespace: str | None = None
+) -> DataFrame:
+    """Refresh both gold tables from one silver with one instant; report rows written.
+
+    With ``namespace`` both can then be read by name, as ``<namespace>.<table>``.
+    """
     t = resolve_run_instant(bronze(spark, data_dir), run_at)
     root = gold_dir or fresh_dir(spark, "gold")
     # Write silver once; each table reads only its columns and dates of it.
@@ -109,6 +115,8 @@ def gold_refresh(spark: SparkSession, data_dir: str, run_at=None, gold_dir: str
     written = []
     for name, table in ((MONTHLY_TABLE, monthly_gold(s, t)), (MOVEMENT_TABLE, movement_gold(s, t))):
         table.write.mode("overwrite").parquet(f"{root}/{name}")
+        if namespace is not None:
+            register_table(spark, namespace, name, f"{root}/{name}")
         written.append(spark.read.parquet(f"{root}/{name}").agg(
             F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"), F.max("last_updated_UTC").alias("last_updated_UTC")
         ))
@@ -130,6 +138,11 @@ def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_rows(_movement(spark, data_dir)).select("stock_name", "triggered", "message")
 
 
+def published_alerts(spark: SparkSession, namespace: str) -> DataFrame:
+    """Alert rows from the movement table that the last gold refresh published in ``namespace``."""
+    return alert_rows(spark.table(f"{quote(namespace)}.{quote(MOVEMENT_TABLE)}"))
+
+
 def price_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """From bronze through silver and movement gold to alert rows with labels."""
     return alert_rows(_movement(spark, data_dir))

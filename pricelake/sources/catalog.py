@@ -39,7 +39,7 @@ REPLACED = "__replaced_"
 
 def _make_room(spark: SparkSession, namespace: str, table: str) -> None:
     full = f"{quote(namespace)}.{quote(table)}"
-    if not spark.catalog.tableExists(table, namespace):
+    if not spark.catalog.tableExists(full):
         return
     kind = spark.catalog.getTable(f"{namespace}.{table}").tableType
     if kind == "MANAGED":
@@ -55,16 +55,25 @@ def register_table(spark: SparkSession, namespace: str, table: str, location: st
     spark.sql(f"CREATE TABLE {quote(namespace)}.{quote(table)} USING {fmt} LOCATION '{location}'")
 
 
-def write_table(df: DataFrame, namespace: str, table: str, location: str, fmt: str = "parquet") -> DataFrame:
+def write_table(
+    df: DataFrame, namespace: str, table: str, location: str, fmt: str = "parquet", mode: str = "overwrite"
+) -> DataFrame:
     """Write ``df`` to ``location`` and make ``namespace.table`` that data and schema.
 
-    Creates the namespace if missing. A previous external table of that name, with
-    whatever schema, is replaced.
+    Creates the namespace if missing. A previous table of that name, with whatever
+    schema, is replaced. With ``mode="append"`` the rows are added to it instead, where
+    it lies and matched by column name; a missing table is created.
     """
+    if mode not in ("overwrite", "append"):
+        raise ValueError(f"unknown write mode {mode!r}")
     spark = df.sparkSession
-    df.write.format(fmt).mode("overwrite").save(location)
-    register_table(spark, namespace, table, location, fmt)
-    return spark.table(f"{quote(namespace)}.{quote(table)}")
+    full = f"{quote(namespace)}.{quote(table)}"
+    if mode == "append" and spark.catalog.tableExists(full):
+        df.write.format(fmt).mode("append").saveAsTable(full)
+    else:
+        df.write.format(fmt).mode("overwrite").save(location)
+        register_table(spark, namespace, table, location, fmt)
+    return spark.table(full)
 
 
 def write_tables_by_key(

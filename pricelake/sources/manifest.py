@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.keys import split_key_list
+from pricelake.sources.tables import saved_report
 
 OBJECT_COLUMNS = ["source_system", "source_table", "target_table", "primary_key", "load_type", "incremental_key"]
 MANIFEST_COLUMNS = [
@@ -30,31 +31,30 @@ class ConfigurationError(ValueError):
     """The feed or object configuration is inconsistent; nothing is written."""
 
 
-def configuration_problems(feeds: DataFrame, objects: DataFrame) -> list[str]:
-    """Describe every object without a feed and every object listed twice differently
-    (one Spark job; at most 100 problems are described)."""
+def configuration_problems(feeds: DataFrame, objects: DataFrame) -> DataFrame:
+    """One row (source_system, source_table, problem) for every object without a feed
+    and every object listed twice differently."""
     listed = objects.select(*OBJECT_COLUMNS).distinct()
     orphans = listed.join(feeds.select("source_system").distinct(), "source_system", "left_anti").select(
-        "source_system", "source_table", F.lit(None).cast("long").alias("listings")
+        "source_system", "source_table", F.lit("names no configured feed").alias("problem")
     )
-    conflicts = listed.groupBy("source_system", "source_table").agg(F.count(F.lit(1)).alias("listings")).where(
-        F.col("listings") > 1
+    listings = listed.groupBy("source_system", "source_table").agg(F.count(F.lit(1)).alias("listings"))
+    conflicts = listings.where(F.col("listings") > 1).select(
+        "source_system", "source_table", F.format_string("is listed %d times with different settings", "listings").alias("problem")
     )
-    problems = []
-    for r in orphans.unionByName(conflicts).limit(100).collect():
-        if r.listings is None:
-            problems.append(f"object {r.source_system}/{r.source_table} names no configured feed")
-        else:
-            problems.append(f"object {r.source_system}/{r.source_table} is listed {r.listings} times with different settings")
-    return problems
+    return orphans.unionByName(conflicts)
 
 
 def build_manifest(feeds: DataFrame, objects: DataFrame, validate: bool = True) -> DataFrame:
-    """Join every distinct object to its feed's settings and parse its key list."""
-    if validate:
-        problems = configuration_problems(feeds, objects)
-        if problems:
-            raise ConfigurationError("; ".join(problems))
+    """Join every distinct object to its feed's settings and parse its key list.
+
+    Problems in the configuration are written as a table, which the error names.
+    """
+    if validate and (first := configuration_problems(feeds, objects).first()):
+        problems, path = saved_report(configuration_problems(feeds, objects), "configuration-problems")
+        raise ConfigurationError(
+            f"{problems.count()} problem(s), one is: object {first.source_system}/{first.source_table} {first.problem}; all are in {path}"
+        )
     listed = objects.select(*OBJECT_COLUMNS).distinct()
     settings = feeds.select(*FEED_SETTINGS)
     return listed.join(settings, "source_system", "inner").select(
@@ -69,24 +69,6 @@ def build_manifest(feeds: DataFrame, objects: DataFrame, validate: bool = True)
     )
 
 
-MANIFEST_SCHEMA = (
-    "source_system string, target_schema string, source_database string, source_table string, "
-    "target_table string, pk_list array<string>, load_type string, incremental_key string"
-)
-
-
-def materialize_small(manifest: DataFrame, bound_rows: int, limit: int = 100_000) -> DataFrame:
-    """Collect a configuration-sized manifest once and return it as a local table.
-
-    ``bound_rows`` (the number of listed objects) proves its size; beyond ``limit``
-    the manifest stays distributed. A local table is never recomputed, and joins
-    against it are broadcast by the planner.
-    """
-    if bound_rows > limit:
-        return manifest
-    return manifest.sparkSession.createDataFrame(manifest.collect(), MANIFEST_SCHEMA)
-
-
 def read_manifest(manifest: DataFrame, feed: str) -> DataFrame:
     """One feed's objects."""
     return manifest.where(F.col("source_system") == F.lit(feed))

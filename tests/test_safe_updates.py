@@ -63,6 +63,20 @@ def test_a_managed_table_makes_room(spark, scratch_dir):
     assert catalog.scan_namespaces(spark, ["room_ns"]).count() == 5
 
 
+def test_appending_to_a_named_table(spark, scratch_dir):
+    rows = spark.createDataFrame([(1, "a")], "n int, s string")
+    catalog.write_table(rows, "append_ns", "bars", f"{scratch_dir}/bars", mode="append")
+    more = spark.createDataFrame([("b", 2)], "s string, n int")
+    out = catalog.write_table(more, "append_ns", "bars", f"{scratch_dir}/unused", mode="append")
+    assert sorted((r.n, r.s) for r in out.collect()) == [(1, "a"), (2, "b")]
+
+
+def test_published_gold_is_read_by_name(spark, small_dir):
+    written = {r.table_name: r.row_count for r in gold.gold_refresh(spark, small_dir, namespace="gold_case").collect()}
+    assert written == {name: spark.table(f"gold_case.{name}").count() for name in written}
+    assert sorted(gold.published_alerts(spark, "gold_case").collect()) == sorted(gold.price_alert_job(spark, small_dir).collect())
+
+
 def test_key_lists_lose_all_white_space(spark):
     row = spark.createDataFrame([("source_table,\tdate\n, ",)], "k string").select(split_key_list("k").alias("k")).first()
     assert row.k == ["source_table", "date"]
