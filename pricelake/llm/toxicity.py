@@ -12,7 +12,7 @@ of labelled texts (`MOST_LABELLED`).
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -30,11 +30,18 @@ MOST_LABELLED, MOST_TERMS = 10_000, 10_000
 LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e"}
 #: Log-probability of a writer doubling or repeating a letter that the plain word has once.
 REPEAT_COST = -1.0
+#: Log-probabilities of a word ending between letters that are set apart. Each gives its own likeliest
+#: reading, from all words to one, since letter triples alone cut too often.
+EDGE_COSTS = (0.0, -1.5, -3.0, -4.5, -6.0, -1e9)
 _EDGE = ".,;:?\"()[]{}'<>*#%&/\\~`^=-_"
-_INSIDE = re.compile(r"[\W_]+")
-_SPACED = re.compile(r"(?<![^\W_])(?:[^\W_][ .\-_*]){2,}[^\W_](?![^\W_])")
-_REPEATED = re.compile(r"([^\W\d_])\1\1")
-_RUNS = re.compile(r"(.)\1*", re.DOTALL)
+#: Look-alikes that may also end a sentence, a price or a table cell; a word is read with and without them.
+_ENDS = ("!", "!|+", "!$|+")
+_JOINTS = re.compile(r"[\W_]+"), re.compile(r"(?:[^\w@$!|+€]|_)+")
+_SIGN = rf"[^\s{re.escape(_EDGE)}]"
+_SPACED = re.compile(rf"(?<![^\W_])(?:{_SIGN}[ .\-_*]){{2,}}{_SIGN}(?![^\W_])")
+_REPEATED = re.compile(r"(.)\1+", re.DOTALL)
+_STRETCHED = re.compile(r"(.)\1{2,}", re.DOTALL)
+_NONE: frozenset[str] = frozenset()
 _LETTER = np.zeros(256, np.int64)
 _LETTER[97:123] = _LETTER[65:91] = range(1, 27)
 
@@ -64,27 +71,45 @@ def letter_model(docs: DataFrame, text_column: str = "text") -> np.ndarray:
     return np.log(counts / counts.sum(axis=2, keepdims=True)).astype(np.float32)
 
 
-def decode(word: str, letters: np.ndarray) -> str:
-    """The likeliest plain word behind a disguised one, in lower case."""
-    paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
-    for run in _RUNS.finditer(word):
-        char, times = run[1], len(run[0])
-        plain = LOOK_ALIKES.get(char, char if char.isalpha() else "")
+def decode(word: str, letters: list[float], repeats: bool = True, edge: float = 0.0) -> str:
+    """The likeliest plain word behind a disguised one in lower case; with `repeats`, writers may say a letter again.
+
+    A space may be a word's edge or nothing, so letters set apart can give several words. `letters` is
+    the flat table of `letter_model`.
+    """
+    paths: dict[tuple[int, bool], tuple[float, tuple | None]] = {(0, False): (0.0, None)}  # by the last two letters, and whether the last one is repeated
+    for char in word:
+        plain = " " if char == " " else LOOK_ALIKES.get(char, char if char.isalpha() else "")
         if not plain:
             continue
-        reached: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (cost, said) in paths.items():
+        reached = dict(paths) if char == " " else {}
+        for (last, again), (cost, said) in paths.items():
             for letter in plain:
                 code = ord(letter) - 96 if "a" <= letter <= "z" else 0
-                x, y, score = a, b, cost + REPEAT_COST * (times > 1)
-                for said_times in range(1, min(times, 2) + 1):
-                    score += letters[x, y, code]
-                    x, y = y, code
-                    total = score - REPEAT_COST * (said_times == times)
-                    if (x, y) not in reached or total > reached[x, y][0]:
-                        reached[x, y] = total, said + letter * said_times
+                state, total = (last % 27 * 27 + code, False), cost + letters[last * 27 + code] + (edge if letter == " " else 0.0)
+                if state not in reached or total > reached[state][0]:
+                    reached[state] = total, (said, letter)
+                if repeats and said and said[1] == letter:
+                    state, total = (last, True), cost + REPEAT_COST * (not again)
+                    if state not in reached or total > reached[state][0]:
+                        reached[state] = total, said
         paths = reached
-    return max(((cost + letters[a, b, 0], said) for (a, b), (cost, said) in paths.items()), default=(0.0, ""))[1]
+    said = max(((cost + letters[last * 27], said) for (last, _), (cost, said) in paths.items()), key=lambda path: path[0])[1]
+    found = []
+    while said:
+        said, letter = said
+        found.append(letter)
+    return "".join(reversed(found))
+
+
+def readings(word: str, letters: list[float]) -> set[str]:
+    """Plain words that a disguised one may stand for: the likeliest, and those with repeated letters kept or said once."""
+    kept = _STRETCHED.sub(r"\1\1", word)
+    kept = kept if kept.isalpha() else decode(kept, letters, repeats=False)
+    once = _REPEATED.sub(r"\1", kept)
+    if once == kept or (word.isalpha() and len(kept) == len(once) + 1):
+        return {kept, once}  # one doubled letter leaves nothing in between
+    return {kept, once, decode(word, letters)}
 
 
 def with_stems(found: set[str]) -> set[str]:
@@ -94,21 +119,30 @@ def with_stems(found: set[str]) -> set[str]:
 
 
 class Restorer:
-    """Distinct plain words of a text, with disguised ones decoded."""
+    """Distinct plain words of a text and their stems, with disguised ones decoded; of `wanted` words only, if given."""
+
+    def __init__(self, letters: np.ndarray, wanted: Mapping[str, float] | None = None) -> None:
+        self.letters = letters.ravel().tolist()
+        self.wanted = wanted
+        self.of_word = lru_cache(200_000)(self._of_word)
+
+    def _chosen(self, found: set[str]) -> frozenset[str]:
+        found = with_stems({w for w in found if w.isalpha()})
+        return frozenset(found if self.wanted is None else found & self.wanted.keys()) or _NONE
 
-    def __init__(self, letters: np.ndarray) -> None:
-        self.decode = lru_cache(200_000)(lambda word: decode(word, letters))
+    def _of_word(self, word: str) -> frozenset[str]:
+        word = word.strip(_EDGE)
+        if word.isalpha():
+            return self._chosen(readings(word, self.letters) if _REPEATED.search(word) else {word})
+        forms = {word, *map(word.rstrip, _ENDS)}
+        forms.update(*(joint.split(word) for joint in _JOINTS))
+        return self._chosen(forms.union(*(readings(w, self.letters) for w in forms if not w.isalpha() or _REPEATED.search(w))))
 
     def words(self, text: str) -> set[str]:
         text = text.lower()
-        seen = {w.strip(_EDGE).rstrip("!$|+") for w in set(text.split())}
-        odd = {w for w in seen if not w.isalpha()}
-        # Mostly digits and symbols, or long: a number or code, not a word.
-        hidden = {w for w in odd if len(w) <= 24 and 3 * sum(map(str.isalpha, w)) >= len(w)}
-        if _REPEATED.search(text):
-            hidden |= {w for w in seen if len(w) <= 40 and _REPEATED.search(w)}
-        hidden |= {_INSIDE.sub("", m[0]) for m in _SPACED.finditer(text)}
-        return seen.union(*map(_INSIDE.split, odd), map(self.decode, hidden))
+        apart = {_JOINTS[1].sub(" ", m[0]) for m in _SPACED.finditer(text)}
+        spaced = (decode(run, self.letters, edge=edge).split() for run in apart for edge in EDGE_COSTS)
+        return set().union(*map(self.of_word, set(text.split())), *map(self._chosen, map(set, spaced)))
 
 
 def is_held_out(id_column: Column) -> Column:
@@ -139,7 +173,7 @@ def fit(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED)
             pairs = shingles(span_hashes(data, starts, ends), 2)
             np.minimum.at(least, text_of[: len(pairs)], pairs)
             columns = (block.column("text").to_pylist(), least.view(np.int64).tolist(), block.column("toxic").to_pylist())
-            rows = [(w, like, int(toxic)) for text, like, toxic in zip(*columns, strict=True) for w in with_stems({w for w in restorer.words(text or "") if w.isalpha() and len(w) < 30})]
+            rows = [(w, like, int(toxic)) for text, like, toxic in zip(*columns, strict=True) for w in restorer.words(text or "") if len(w) < 30]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=["word", "like", "toxic"])
 
@@ -158,7 +192,7 @@ def _scores(texts: list[str | None], model: Model, restorer: Restorer) -> np.nda
     """Chance that at least one of a text's marked words is meant badly."""
     clean = np.full(len(texts), 1 - model.base_rate)
     for i, text in enumerate(texts):
-        for word in with_stems(restorer.words(text or "")) & model.terms.keys():
+        for word in restorer.words(text or ""):
             clean[i] *= 1 - model.terms[word]
     return 1 - clean
 
@@ -167,7 +201,7 @@ def score_documents(docs: DataFrame, model: Model, id_column: str = "doc_id", te
     """(doc_id, score), one row per document; null and empty texts get the base rate."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restorer = Restorer(model.letters)
+        restorer = Restorer(model.letters, model.terms)
         for block, _, _ in text_blocks(batches, "text"):
             yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(_scores(block.column("text").to_pylist(), model, restorer))], names=["doc_id", "score"])
 
@@ -178,7 +212,7 @@ def drop_toxic(docs: DataFrame, model: Model, text_column: str = "text", thresho
     """The documents that score below the threshold, with all their columns."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restorer = Restorer(model.letters)
+        restorer = Restorer(model.letters, model.terms)
         for block, _, _ in text_blocks(batches, text_column):
             yield block.filter(pa.array(_scores(block.column(text_column).to_pylist(), model, restorer) < threshold))
 
