@@ -1,9 +1,11 @@
 """Allowing and blocking pages by url rules, and by trust that spreads over links where no rule fits.
 
-Personalised PageRank starts at the hosts that rules allow as a whole and follows links forward;
-distrust starts at the hosts that rules block as a whole and follows links backward, to those who link
-there. A host that receives more distrust than trust is blocked. Both walks run as joins and
-aggregates over one table of host-to-host edges.
+Personalised PageRank starts at hosts with urls that rules allow and follows links forward; distrust
+starts at hosts with urls that rules block and follows links backward, to those who link there. A host
+weighs as much as the share of its known urls, pages and link targets, that such rules fit. Where links
+bring a host more distrust than trust, its urls without a rule are blocked; what it starts with doesn't
+count there, as rules have settled those urls. Both walks run as joins and aggregates over one table of
+host-to-host edges.
 
 A url's host lies between its first `://` and the next `/`, `?`, `#` or its end, A-Z lower-cased; the
 path ends at `?`, `#` or the end. Null urls and urls without `://` have an empty host and path.
@@ -21,7 +23,7 @@ from pricelake.llm.texts import LOWER, UPPER, read_table, saved, sent_if_small
 #: (verdict, host/path): a rule fits its host and all subdomains where the path starts with the rule's.
 RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"))
 DAMPING, MOST_STEPS, TOLERANCE = 0.85, 30, 1e-3
-_LINK = r"""(?i)href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
+_LINK = r"""(?i)href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>][^?#"'\s>]*)"""
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -41,15 +43,20 @@ def host_rules(hosts: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
     return fitting.groupBy("host").agg(F.sort_array(F.collect_list(order), asc=False).alias("rules"))
 
 
-def host_edges(pages: DataFrame) -> DataFrame:
+def page_links(pages: DataFrame) -> DataFrame:
+    """(source, host, path, links): how often a host's pages link to each absolute url."""
+    targets = pages.select(F.col("host").alias("source"), F.explode(F.regexp_extract_all("html", F.lit(_LINK), 1)).alias("target"))
+    host, path = url_parts(F.concat(F.lit("://"), "target"))
+    return targets.select("source", host.alias("host"), path.alias("path")).groupBy("source", "host", "path").agg(F.count("*").alias("links"))
+
+
+def host_edges(links: DataFrame) -> DataFrame:
     """(source, target, links) between different hosts."""
-    links = pages.select(F.col("host").alias("source"), F.explode(F.regexp_extract_all("html", F.lit(_LINK), 1)).alias("target"))
-    links = links.withColumn("target", F.translate("target", UPPER, LOWER)).where("source <> target AND source <> ''")
-    return links.groupBy("source", "target").agg(F.count("*").alias("links"))
+    return links.where("source <> host AND source <> ''").groupBy("source", F.col("host").alias("target")).agg(F.sum("links").alias("links"))
 
 
 def spread(seeds: DataFrame, edges: DataFrame, damping: float = DAMPING, steps: int = MOST_STEPS, tolerance: float = TOLERANCE) -> DataFrame:
-    """(host, trust, distrust) from rows of (host, seed), seed being 1 for trusted and -1 for blocked hosts.
+    """(host, trust, distrust) that links bring, from rows of (host, kind, weight), kind being 1 for trust and -1 for distrust.
 
     Either kind of seed holds a total of 1. Ranks are saved after each step, and the steps end when
     less than `tolerance` of the rank moves.
@@ -60,35 +67,41 @@ def spread(seeds: DataFrame, edges: DataFrame, damping: float = DAMPING, steps:
     both = forward.unionByName(backward)
     given = both.groupBy("kind", "giver").agg(F.sum("links").alias("given"))
     walks = saved(both.join(given, ["kind", "giver"]).select("kind", "giver", "taker", (links / F.col("given")).alias("share")))
-    started = seeds.where("seed <> 0").select(F.col("seed").alias("kind"), "host")
-    start = saved(started.join(started.groupBy("kind").agg(F.count("*").alias("all")), "kind").select("kind", "host", ((1 - damping) / F.col("all")).alias("rank")))
+    started = saved(seeds.where("weight > 0"))
+    whole = dict(started.groupBy("kind").agg(F.sum("weight")).collect())  # two rows at most
+    part = F.col("weight") / F.when(F.col("kind") == 1, whole.get(1, 1.0)).otherwise(whole.get(-1, 1.0))
+    start = started.select("kind", "host", ((1 - damping) * part).alias("rank"), F.lit(0.0).alias("brought"))
     ranks = start
     for _ in range(steps):
-        passed = ranks.withColumnRenamed("host", "giver").join(walks, ["kind", "giver"]).select("kind", F.col("taker").alias("host"), (F.col("rank") * F.col("share") * damping).alias("rank"))
-        following = saved(passed.unionByName(start).groupBy("kind", "host").agg(F.sum("rank").alias("rank")))
+        passed = ranks.withColumnRenamed("host", "giver").join(walks, ["kind", "giver"]).select("kind", F.col("taker").alias("host"), (F.col("rank") * F.col("share") * damping).alias("rank")).withColumn("brought", F.col("rank"))
+        following = saved(passed.unionByName(start).groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("brought").alias("brought")))
         moved = following.agg(F.sum("rank")).first()[0] or 0.0
         before = ranks.agg(F.sum("rank")).first()[0] or 0.0
         ranks = following
         if moved - before < tolerance:
             break
-    total = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0))
+    total = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("brought"))), F.lit(0.0))
     return ranks.groupBy("host").agg(total(1).alias("trust"), total(-1).alias("distrust"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
     """One row per page of (page_id, url, html): host, path, the longest fitting rule, verdict, trust and distrust.
 
-    Where no rule fits, `rule` is null and the host's trust decides; hosts that no walk reaches are allowed.
+    Where no rule fits, `rule` is null and what links bring the host decides; hosts that no walk reaches are allowed.
     """
     host, path = url_parts(F.coalesce("url", F.lit("")))
     parted = pages.select("page_id", host.alias("host"), path.alias("path"), "html")
-    hosts = saved(parted.select("host").distinct())
+    links = saved(page_links(parted))
+    hosts = saved(parted.select("host").union(links.select("host")).distinct())
     ruled = saved(hosts.join(host_rules(hosts, rules), "host", "left"))
-    fits = lambda path: F.get(F.filter("rules", lambda r: F.startswith(path, r.path)), F.lit(0))
-    whole = F.when(fits(F.lit("/")).verdict == "allow", 1).when(fits(F.lit("/")).verdict == "block", -1).otherwise(0)
-    ranks = spread(ruled.select("host", whole.alias("seed")), saved(host_edges(parted)))
+    best = F.get(F.filter("rules", lambda r: F.startswith(F.col("path"), r.path)), F.lit(0))
+    urls = parted.select("host", "path", F.lit(1).alias("links")).union(links.select("host", "path", "links"))
+    judged = urls.join(sent_if_small(ruled, 200_000), "host").select("host", "links", best.verdict.alias("verdict"))
+    share = lambda verdict: F.sum(F.when(F.col("verdict") == verdict, F.col("links")).otherwise(0)) / F.sum("links")
+    shares = judged.groupBy("host").agg(share("allow").alias("allowed"), share("block").alias("blocked"))
+    seeds = shares.selectExpr("host", "stack(2, 1, allowed, -1, blocked) AS (kind, weight)")
+    ranks = spread(seeds, host_edges(links))
     known = saved(ruled.join(ranks, "host", "left").fillna(0.0, ["trust", "distrust"]))
-    best = fits(F.col("path"))
     by_links = F.when(F.col("distrust") > F.col("trust"), "block").otherwise("allow")
     # One row per host, sent to the pages where it is small, so a host with very many pages is not gathered.
     return parted.drop("html").join(sent_if_small(known, 200_000), "host", "left").select("page_id", "host", "path", best.rule.alias("rule"), F.coalesce(best.verdict, by_links).alias("verdict"), "trust", "distrust")

@@ -35,3 +35,13 @@ def test_rules_then_links_decide(spark):
     assert (out[6].host, out[6].path, out[6].rule) == ("", "", None)
     assert out[2].trust > out[5].trust > 0 == out[5].distrust
     assert url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string, html string"), rules).count() == 0
+
+
+def test_links_to_blocked_paths_bring_distrust(spark):
+    """Hosts and links are made up for the test."""
+    link = lambda *urls: "".join(f'<a href="https://{u}">' for u in urls)
+    pages = [(1, "http://shady.org/p", link("shop.net/es/1", "shop.net/fr/2?x")), (2, "http://unseen.org/", link("Gone.net/fr/")), (3, "http://news.com/", link("friend.org/a", "shop.net/de/")), (4, "http://friend.org/a", link("far.org")),
+             (5, "http://shop.net/de/", None), (6, "http://shop.net/es/1", None), (7, "http://far.org/", None), (8, "http://alone.net/fr/", "<a href='/de/'>"), (9, "http://alone.net/de/", "<a href='/fr/'>")]
+    out = {r.page_id: r for r in url_filter.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert {k: r.verdict for k, r in out.items()} == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow", 6: "block", 7: "allow", 8: "block", 9: "allow"}
+    assert out[1].rule is None and out[2].rule is None
