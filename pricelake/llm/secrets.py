@@ -3,7 +3,8 @@
 Three patterns find assignments to password-like names, access keys and long hex strings. The
 token-efficiency test adds what no pattern knows: a vocabulary learned from ordinary text spends few
 characters per token on random strings. Digests of the usual lengths, UUIDs and plain identifiers
-(words, dates and numbers joined by punctuation) are excluded from it first.
+(words, dates and numbers joined by punctuation) are excluded from it. Letters count as words only where
+the vocabulary is efficient on them, so random letters in groups are still found.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{RANDOM_CHARS},}}")
 DIGEST = re.compile(r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})")
 _NAME = "(?:[A-Za-z][a-z]*+(?:[A-Z][a-z]++)*+|[A-Z]++|[0-9]++)"
 IDENTIFIER = re.compile(rf"[+/_=-]*+{_NAME}(?:[+/_=-]++{_NAME})*+[+/_=-]*+")
+#: Letters of an identifier that must read as words. Single ones, as in a/b/c, tell nothing.
+PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: The vocabulary's rule for cutting text before merges.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -51,12 +54,21 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found + [(m.start(), 2, m.end()) for m in HEX.finditer(text)])
 
 
+def is_identifier(s: str, encoding: tiktoken.Encoding) -> bool:
+    """Whether a string is made of numbers and of letters that the vocabulary knows as words, in any case."""
+    if not IDENTIFIER.fullmatch(s):
+        return False
+    parts = [p for p in PART.findall(s) if len(p) > 1]
+    tokens = sum(min(len(encoding.encode_ordinary(p)), len(encoding.encode_ordinary(f" {p.lower()}"))) for p in parts)
+    return not parts or sum(map(len, parts)) > RANDOM_RATIO * tokens
+
+
 def random_spans(text: str, encoding: tiktoken.Encoding) -> list[tuple[int, int, int]]:
     """Strings on which the vocabulary is inefficient."""
     found = []
     for m in CANDIDATE.finditer(text):
         s = m[0]
-        if not (DIGEST.fullmatch(s) or IDENTIFIER.fullmatch(s)) and len(s) <= RANDOM_RATIO * len(encoding.encode_ordinary(s)):
+        if not DIGEST.fullmatch(s) and len(s) <= RANDOM_RATIO * len(encoding.encode_ordinary(s)) and not is_identifier(s, encoding):
             found.append((m.start(), 3, m.end()))
     return found
 
