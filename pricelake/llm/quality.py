@@ -33,17 +33,22 @@ class Band(NamedTuple):
     entropy: float
 
 
-#: By language where its function words tell it, else by script. Scripts that the vocabulary spells
-#: mostly in bytes have low fertility by nature.
+#: By language where its function words tell it, else by script. Least letters per token lie about a
+#: sixth below those of ordinary text. Scripts that the vocabulary spells mostly in bytes have hardly any
+#: letters per token by nature, so only entropy judges them.
 BANDS: Mapping[str, Band] = {
     "english": Band(1.85, 0.05, 0.45),
     "german": Band(1.75, 0.05, 0.45),
     "french": Band(1.62, 0.05, 0.45),
     "spanish": Band(1.62, 0.05, 0.45),
-    "latin": Band(1.62, 0.05, 0.45),
-    "cyrillic": Band(1.3, 0.05, 0.45),
+    "vietnamese": Band(0.95, 0.05, 0.45),
+    "yoruba": Band(0.68, 0.25, 0.45),
+    "azerbaijani": Band(1.33, 0.05, 0.45),
+    "latin": Band(1.45, 0.05, 0.45),
+    "cyrillic": Band(1.03, 0.05, 0.45),
     "greek": Band(0.7, 0.3, 0.4),
     "other": Band(0.2, 1.0, 0.3),
+    "bytes": Band(0.0, 1.0, 0.3),
 }
 #: Frequent words that only one of the languages has.
 FUNCTION_WORDS = {
@@ -51,6 +56,9 @@ FUNCTION_WORDS = {
     "german": frozenset("der die und das ist nicht den dem von zu mit auf eine auch".split()),
     "french": frozenset("le les des et une est dans pour du au qui sur avec".split()),
     "spanish": frozenset("el los y una del las por con para como se".split()),
+    "vietnamese": frozenset("và của là những được người không một các với trong đã này cho có".split()),
+    "yoruba": frozenset("ní àti ó sì tí kí wọ́n àwọn fún láti jẹ́ kò".split()),
+    "azerbaijani": frozenset("və üçün ilə həm çox olaraq lakin".split()),
 }
 _SCRIPTS = {"latin": re.compile("[A-Za-zÀ-ɏ]+"), "cyrillic": re.compile("[Ѐ-ԯ]+"), "greek": re.compile("[Ͱ-Ͽ]+")}
 SYMBOLS = np.zeros(256, bool)
@@ -110,7 +118,10 @@ class Fertility:
             counts = np.bincount(ids)
             share = counts[counts > 0] / len(ids)
             entropy = -(share * np.log2(share)).sum() / max(1.0, np.log2(min(len(ids), len(self.is_byte))))
-            yield written_in(text, some), float(self.letters[ids].mean()), float(self.is_byte[ids].mean()), float(entropy)
+            kind, byte_share = written_in(text, some), float(self.is_byte[ids].mean())
+            if kind == "other" and byte_share > 0.5 and 3 * sum(map(str.isalpha, text)) >= sum(map(len, own)):
+                kind = "bytes"  # letters, not emoji or broken characters
+            yield kind, float(self.letters[ids].mean()), byte_share, float(entropy)
 
 
 @cache
