@@ -11,6 +11,8 @@ matters are built:
 3. At the edges of matches the surroundings differ. They are sorted into suffix order, and the
    longest-previous-factor test is made there: among suffixes that agree on `least` bytes, those with a
    smaller position before them in suffix order are repeats, and only the earliest stays.
+4. An anchor at the edge of a very common passage has too many surroundings for one task. Their
+   `least`-byte strings are dealt out by hash instead, and each task sends only the earliest of equal ones.
 
 "Earlier" means a smaller id, or the same id and an earlier start; rows that share an id are compared
 by start, so exactly repeated rows both stay. Null ids come first. Null texts are empty.
@@ -33,6 +35,8 @@ LEAST = 100
 #: Window starts handled at once, anchors that a map task gathers before it sends them, and anchors or
 #: bytes of surroundings that one task sorts.
 _SEGMENT, _GATHERED, PART_ANCHORS, PART_BYTES = 1 << 18, 250_000, 400_000, 1_500_000
+#: Different surroundings of one anchor that are sorted together.
+MOST_AROUND = 10_000
 NO_ID = -(2**63)
 _PLACE = [("doc_id", "<i8"), ("text_key", "<i4"), ("at", "<i4"), ("left", "u1"), ("right", "u1")]
 _ANCHOR = np.dtype([("gram", "<u8"), ("around", "<u8"), *_PLACE])
@@ -129,7 +133,22 @@ def repeated_suffixes(around: list[bytes], doc_id: np.ndarray, start: np.ndarray
     return text[later], offset[later]
 
 
-def repeated_spans(docs: DataFrame, least: int = LEAST, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def common_strings(found: list[tuple[int, int, int, bytes]], least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The `least`-byte strings in surroundings of (doc_id, text_key, start, bytes), `gram` being their hash: (earliest of equal ones, the others)."""
+    sizes = np.array([len(around) for *_, around in found])
+    n = np.maximum(0, sizes - least + 1)
+    text = np.repeat(np.arange(len(found)), n)
+    offset = np.arange(len(text)) - (np.cumsum(n) - n)[text]
+    starts = (np.cumsum(sizes) - sizes)[text] + offset
+    rows = np.zeros(len(text), _ANCHOR)
+    rows["gram"] = mix(span_hashes(np.frombuffer(b"".join(around for *_, around in found), np.uint8), starts, starts + least))
+    ids, keys, at = (np.array(c, np.int64) for c in list(zip(*found, strict=True))[:3])
+    rows["doc_id"], rows["text_key"], rows["at"] = ids[text], keys[text], at[text] + offset
+    rows, _, first = _first_of(rows, ("gram",))
+    return rows[first], rows[~first]
+
+
+def repeated_spans(docs: DataFrame, least: int = LEAST, id_column: str = "doc_id", text_column: str = "text", most_around: int = MOST_AROUND) -> DataFrame:
     """(doc_id, text, spans): spans holds start * 256 + length of repeated pieces in bytes, in no order, overlapping; null without any."""
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text")).withColumn("text_key", F.hash("text").cast("long"))
     parts = 1 + int((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) * 2 // (least // 2 + 2) // PART_ANCHORS)
@@ -179,24 +198,57 @@ def repeated_spans(docs: DataFrame, least: int = LEAST, id_column: str = "doc_id
         same = kinds["gram"][1:] == kinds["gram"][:-1]
         edge[1:] |= same
         edge[:-1] |= same
+        of_gram = np.cumsum(np.append(True, ~same))[: len(kinds)]
+        common = (np.bincount(of_gram)[of_gram] > most_around)[edge]
         edge = kinds[edge]
         both = np.concatenate([settled, edge])
-        gram = np.concatenate([np.zeros(len(settled), np.int64), (edge["gram"] | np.uint64(1)).view(np.int64)])
+        gram = np.concatenate([np.zeros(len(settled), np.int64), ((edge["gram"] | np.uint64(3)) - np.uint64(2) * ~common).view(np.int64)])  # bit 0: not settled, bit 1: common
         return pa.table({"doc_id": both["doc_id"], "text_key": both["text_key"].astype(np.int64), "gram": gram, "span": _spans(both)})
 
     met = saved(docs.mapInArrow(anchor_rows, "part long, n long, gram binary, around binary, places binary").groupBy("part").applyInArrow(meet, "doc_id long, text_key long, gram long, span long"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["gram", "doc_id", "text_key", "start", "around"]
+        names = ["gram", "doc_id", "text_key", "start", "around", "repeated"]
+        common: list[tuple[int, int, int, bytes]] = []
+
+        def strings() -> Iterator[pa.RecordBatch]:
+            for rows, repeated in zip(common_strings(common, least), (False, True), strict=True):
+                gram = rows["gram"] + np.arange(len(rows), dtype=np.uint64) * np.uint64(repeated)  # settled ones may go anywhere
+                columns = gram.view(np.int64), rows["doc_id"], rows["text_key"].astype(np.int64), rows["at"].astype(np.int64)
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.nulls(len(rows), pa.binary()), pa.array(np.full(len(rows), repeated))], names=names)
+
         for batch in batches:
             found = []
             for doc_id, key, text, edges in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "own_key", "text", "edges")), strict=True):
                 data, doc_id = text.encode(), NO_ID if doc_id is None else doc_id
-                found += [(e["gram"], doc_id, key, e["span"] >> 8, data[e["span"] >> 8 : (e["span"] >> 8) + (e["span"] & 255)]) for e in edges]
+                for e in edges:
+                    start = e["span"] >> 8
+                    around = data[start : start + (e["span"] & 255)]
+                    if e["gram"] & 2:
+                        common.append((doc_id, key, start, around))
+                    else:
+                        found.append((e["gram"], doc_id, key, start, around, False))
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found, strict=True)], names=names)
+            if len(common) > MOST_AROUND:
+                yield from strings()
+                common.clear()
+        if common:
+            yield from strings()
 
     def settle(table: pa.Table) -> pa.Table:
+        by_hash = table["around"].is_null()
+        strings, table = table.filter(by_hash), table.filter(table["around"].is_valid())
+        own = np.zeros(len(strings), _ANCHOR)
+        for column, name in (("doc_id", "doc_id"), ("text_key", "text_key"), ("at", "start")):
+            own[column] = strings[name].to_numpy()
+        own["gram"] = strings["gram"].to_numpy().view(np.uint64)
+        repeated = strings["repeated"].to_numpy()
+        later, _, first = _first_of(own[~repeated], ("gram",))
+        later = np.concatenate([own[repeated], later[~first]])
+        later = pa.table({"doc_id": later["doc_id"], "text_key": later["text_key"].astype(np.int64), "span": (later["at"].astype(np.int64) << 8) + least})
+        if not len(table):
+            return later
         ids, keys, start = (table[c].to_numpy() for c in ("doc_id", "text_key", "start"))
         text, offset = repeated_suffixes(table["around"].to_pylist(), ids, start, least)
         order = np.lexsort((offset, text))
@@ -204,16 +256,17 @@ def repeated_spans(docs: DataFrame, least: int = LEAST, id_column: str = "doc_id
         begins = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (offset[1:] != offset[:-1] + 1))[: len(text)])
         ends = np.append(begins[1:], len(text)) - 1
         spans = ((start[text[begins]] + offset[begins]) << 8) + offset[ends] - offset[begins] + least
-        return pa.table({"doc_id": ids[text[begins]], "text_key": keys[text[begins]], "span": spans})
+        return pa.concat_tables([later, pa.table({"doc_id": ids[text[begins]], "text_key": keys[text[begins]], "span": spans})])
 
     # Both joins read the same shuffled texts: they are planned in one query and alike, so Spark moves the texts once.
     texts = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(NO_ID)).alias("own_id"), F.col("text_key").alias("own_key"))
     with_texts = lambda frame, column: texts.join(
         frame.groupBy(F.col("doc_id").alias("own_id"), F.col("text_key").alias("own_key")).agg(column).hint("merge"), ["own_id", "own_key"], "left")
     edges = met.where("gram <> 0")
-    pieces = 1 + edges.count() * (least + least // 2) // PART_BYTES
+    size = F.when(F.col("gram").bitwiseAND(2) == 0, least + least // 2).otherwise(40 * (least // 2 + 1))
+    pieces = 1 + (edges.agg(F.sum(size)).first()[0] or 0) // PART_BYTES
     wanted = with_texts(edges, F.collect_list(F.struct("gram", "span")).alias("edges")).where("edges IS NOT NULL")
-    surroundings = wanted.select("doc_id", "own_key", "text", "edges").mapInArrow(cut, "gram long, doc_id long, text_key long, start long, around binary")
+    surroundings = wanted.select("doc_id", "own_key", "text", "edges").mapInArrow(cut, "gram long, doc_id long, text_key long, start long, around binary, repeated boolean")
     at_edges = surroundings.groupBy(F.pmod(F.xxhash64("gram"), F.lit(pieces))).applyInArrow(settle, "doc_id long, text_key long, span long")
     spans = met.where("gram = 0").select("doc_id", "text_key", "span").unionByName(at_edges)
     return with_texts(spans, F.collect_list("span").alias("spans")).select("doc_id", "text", "spans")
