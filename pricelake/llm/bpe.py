@@ -13,7 +13,6 @@ A null text counts as empty and has no ids. Repeated rows are encoded each; an e
 from __future__ import annotations
 
 import os
-from bisect import bisect_left
 from collections.abc import Iterator
 from functools import cache
 
@@ -30,6 +29,8 @@ from pricelake.llm.texts import read_table, text_blocks, tokenizer_path
 CHUNK_BITS, LEAST_CHUNK = 8, 64
 #: Chunks a worker remembers since it last made room, beside those used again before: about 100 MB in all.
 MOST_CHUNKS = 50_000
+#: Words a worker remembers before it starts anew: about 100 MB.
+MOST_WORDS = 500_000
 _WINDOW = 32
 _SPACES = (b" ", b"\n")
 SCHEMA = "doc_id long, n_tokens long, ids binary, decoded string"
@@ -63,6 +64,8 @@ class ReusingEncoder:
         #: Text to (its ids, bytes of them before its first white space, bytes of them up to its last one).
         self.recent: dict[bytes, tuple[bytes, int, int]] = {}
         self.earlier: dict[bytes, tuple[bytes, int, int]] = {}
+        #: What new chunks are put together from.
+        self.words: dict[bytes, bytes] = {}
 
     def _encode(self, texts: set[bytes]) -> dict[bytes, tuple[bytes, int, int]]:
         """All the texts' entries, remembered ones first."""
@@ -71,19 +74,24 @@ class ReusingEncoder:
             entry = self.recent.get(text) or self.earlier.get(text)
             if entry:
                 found[text] = entry
-        new = list(texts - found.keys())
-        decoded = [t.decode() for t in new]
-        for text, chars, encoding in zip(new, decoded, self.tokenizer.encode_batch(decoded, add_special_tokens=False), strict=True):
-            ids, spans = np.array(encoding.ids, "<u4").tobytes(), encoding.offsets
-            spaces = [p for p in (chars.find(" "), chars.find("\n")) if p >= 0]
-            first = min(spaces) if spaces else len(chars)
-            last = max(chars.rfind(" "), chars.rfind("\n"))
-            found[text] = ids, 4 * bisect_left(spans, (first,)), 4 * bisect_left(spans, (last,))
+        new = {text: text.replace(b"\n", b" ").split(b" ") for text in texts - found.keys()}
+        if len(self.words) > MOST_WORDS:
+            self.words.clear()
+        self._learn(list(set().union(*new.values()).difference(self.words)))
+        for text, own in new.items():
+            parts = [*map(self.words.__getitem__, own)]
+            ids = b"".join(parts)
+            found[text] = ids, len(parts[0]), len(ids) - len(parts[-1])
         if len(self.recent) > MOST_CHUNKS:
             self.recent, self.earlier = {}, self.recent
         self.recent.update(found)
         return found
 
+    def _learn(self, words: list[bytes]) -> None:
+        """Remember the ids of words, the text between spaces and newlines."""
+        encodings = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        self.words.update(zip(words, [np.array(e.ids, "<u4").tobytes() for e in encodings], strict=True))
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> list[bytes]:
         """Ids of the texts that lie one after another in UTF-8 `data`."""
         blob, cuts = data.tobytes(), content_cuts(data, offsets)

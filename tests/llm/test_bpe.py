@@ -19,7 +19,7 @@ PIECES = ["a", "B", "'s", "'", "ll", " ", " ", "\n", "\t", "  ", "é", "́", "<|
 
 @pytest.mark.parametrize(("bits", "least", "window"), [(3, 1, 4), (8, 64, 32)])
 def test_equals_the_tokenizer_on_whole_texts(monkeypatch, bits, least, window):
-    for name, value in (("CHUNK_BITS", bits), ("LEAST_CHUNK", least), ("_WINDOW", window), ("MOST_CHUNKS", 500)):
+    for name, value in (("CHUNK_BITS", bits), ("LEAST_CHUNK", least), ("_WINDOW", window), ("MOST_CHUNKS", 500), ("MOST_WORDS", 900)):
         monkeypatch.setattr(bpe, name, value)
     rng, plain, encoder = random.Random(7), Tokenizer.from_file(PATH), bpe.ReusingEncoder(PATH)
     texts = ["".join(rng.choices(PIECES, k=rng.randrange(300))) for _ in range(800)] + ["", None, "x" * 20_000, "no-space" * 900, " ", "ab " * 9_000]
