@@ -22,7 +22,7 @@ from pricelake.llm.texts import LOWER, UPPER, read_table, saved, sent_if_small
 
 #: (verdict, host/path): a rule fits its host and all subdomains where the path starts with the rule's.
 RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"))
-DAMPING, MOST_STEPS, TOLERANCE = 0.85, 30, 1e-3
+DAMPING, TOLERANCE = 0.85, 1e-4
 _LINK = r"""(?i)href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>][^?#"'\s>]*)"""
 
 
@@ -55,11 +55,12 @@ def host_edges(links: DataFrame) -> DataFrame:
     return links.where("source <> host AND source <> ''").groupBy("source", F.col("host").alias("target")).agg(F.sum("links").alias("links"))
 
 
-def spread(seeds: DataFrame, edges: DataFrame, damping: float = DAMPING, steps: int = MOST_STEPS, tolerance: float = TOLERANCE) -> DataFrame:
+def spread(seeds: DataFrame, edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """(host, trust, distrust) that links bring, from rows of (host, kind, weight), kind being 1 for trust and -1 for distrust.
 
-    Either kind of seed holds a total of 1. Ranks are saved after each step, and the steps end when
-    less than `tolerance` of the rank moves.
+    Each seed starts with its own weight, so hosts without a link to a graph don't change its ranks. Ranks
+    are saved after each step. The steps end when no host gains more than `tolerance` of what it has, so
+    every host that links reach is reached, however far away or little trusted.
     """
     links = F.col("links")
     forward = edges.select(F.lit(1).alias("kind"), F.col("source").alias("giver"), F.col("target").alias("taker"), links)
@@ -67,19 +68,14 @@ def spread(seeds: DataFrame, edges: DataFrame, damping: float = DAMPING, steps:
     both = forward.unionByName(backward)
     given = both.groupBy("kind", "giver").agg(F.sum("links").alias("given"))
     walks = saved(both.join(given, ["kind", "giver"]).select("kind", "giver", "taker", (links / F.col("given")).alias("share")))
-    started = saved(seeds.where("weight > 0"))
-    whole = dict(started.groupBy("kind").agg(F.sum("weight")).collect())  # two rows at most
-    part = F.col("weight") / F.when(F.col("kind") == 1, whole.get(1, 1.0)).otherwise(whole.get(-1, 1.0))
-    start = started.select("kind", "host", ((1 - damping) * part).alias("rank"), F.lit(0.0).alias("brought"))
-    ranks = start
-    for _ in range(steps):
+    start = saved(seeds.where("weight > 0")).select("kind", "host", ((1 - damping) * F.col("weight")).alias("rank"), F.lit(0.0).alias("brought"))
+    ranks, growing = start, True
+    while growing:
         passed = ranks.withColumnRenamed("host", "giver").join(walks, ["kind", "giver"]).select("kind", F.col("taker").alias("host"), (F.col("rank") * F.col("share") * damping).alias("rank")).withColumn("brought", F.col("rank"))
-        following = saved(passed.unionByName(start).groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("brought").alias("brought")))
-        moved = following.agg(F.sum("rank")).first()[0] or 0.0
-        before = ranks.agg(F.sum("rank")).first()[0] or 0.0
-        ranks = following
-        if moved - before < tolerance:
-            break
+        before = ranks.select("kind", "host", F.col("brought").alias("before"))
+        ranks = saved(passed.unionByName(start).groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("brought").alias("brought")))
+        gained = F.col("brought") > F.coalesce("before", F.lit(0.0)) * (1 + tolerance)
+        growing = not ranks.join(before, ["kind", "host"], "left").where(gained).isEmpty()
     total = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("brought"))), F.lit(0.0))
     return ranks.groupBy("host").agg(total(1).alias("trust"), total(-1).alias("distrust"))
 

@@ -45,3 +45,12 @@ def test_links_to_blocked_paths_bring_distrust(spark):
     out = {r.page_id: r for r in url_filter.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert {k: r.verdict for k, r in out.items()} == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow", 6: "block", 7: "allow", 8: "block", 9: "allow"}
     assert out[1].rule is None and out[2].rule is None
+
+
+def test_unrelated_hosts_change_no_verdict(spark):
+    """Hosts and links are made up for the test: the first page is two links from a blocked one."""
+    pages = [(1, "http://a.org/", '<a href="https://b.org/">'), (2, "http://b.org/", '<a href="https://bad.net/">'), (3, "http://bad.net/", None)]
+    others = [(10 + i, f"http://bad{i}.net/", None) for i in range(2_000)]
+    judged = lambda rows: {r.page_id: (r.verdict, round(r.distrust, 9)) for r in url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), [("block", "net/")]).collect()}
+    alone, among = judged(pages), judged(pages + others)
+    assert alone[1][0] == "block" and {k: among[k] for k in alone} == alone
