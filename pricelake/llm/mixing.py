@@ -4,7 +4,7 @@ Each source gets a target, and each of its documents the expected number of copi
 The whole part is certain. The fractional parts are settled by pivotal rounding: two open documents
 trade expected words, in a random direction that keeps every expectation, until one of them is in or
 out for good. The source's expected words never change, so the mix meets the target up to the single
-document that stays open. Sources are dealt in parts over the cluster; what stays open in each part
+document that stays open, which is a short one: long documents are settled first, against all shorter ones. Sources are dealt in parts over the cluster; what stays open in each part
 moves up a reduction tree until one document per source is left, which is then rounded.
 
 Randomness comes from document ids and texts alone, so a rerun takes the same documents.
@@ -23,14 +23,29 @@ from pyspark.sql import functions as F
 from pricelake.llm.texts import WORD, fresh_name, read_table, saved
 
 #: Documents that one task rounds at a time.
-PART_ROWS = 50_000
+PART_ROWS = 10_000
 _EPS = 1e-9
 
 
 def settle(sizes: Sequence[float], chances: Sequence[float], rng: np.random.Generator) -> np.ndarray:
-    """Chances after pairwise trades that keep sum(sizes * chances): all 0 or 1 but for one at most."""
+    """Chances after trades that keep sum(sizes * chances): all 0 or 1 but for one at most. Sizes descend.
+
+    No single partner can take what settling a long document moves, so those above the average trade with
+    all shorter ones at once, in proportion to the room these have. Then pairs trade, and a short one stays open.
+    """
     out, open_at = np.array(chances, float), -1
-    draws = rng.random(len(out))
+    sizes, draws = np.asarray(sizes, float), rng.random(len(out))
+    fractional = (out > _EPS) & (out < 1 - _EPS)
+    for i in np.flatnonzero(fractional & (sizes > sizes[fractional].mean())) if fractional.any() else ():
+        others = out[i + 1 :]
+        room = others * (1 - others)
+        whole = sizes[i + 1 :] @ room
+        room *= sizes[i] / max(whole, _EPS)
+        if whole < _EPS or np.any((1 - out[i]) * room > others) or np.any(out[i] * room > 1 - others):
+            continue  # longer than the others can make up for
+        taken = draws[i] < out[i]
+        others += (out[i] - taken) * room
+        out[i] = taken
     for i, draw in enumerate(draws):
         if not _EPS < out[i] < 1 - _EPS:
             out[i] = round(out[i])
