@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping
-from functools import lru_cache
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from pricelake.llm.hashing import shingles, span_hashes, words
 from pricelake.llm.texts import read_table, saved, text_blocks
 
-#: Labelled texts that the classifier is fitted to, and the words and stems it may keep.
-MOST_LABELLED, MOST_TERMS = 10_000, 10_000
+#: Labelled texts that the classifier is fitted to.
+MOST_LABELLED = 10_000
+#: Words whose readings a task remembers, the latest ones.
+REMEMBERED = 50_000
 #: What a character may stand for besides itself.
 LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e"}
 #: Log-probability of a writer doubling or repeating a letter that the plain word has once.
@@ -41,6 +43,7 @@ _SIGN = rf"[^\s{re.escape(_EDGE)}]"
 _SPACED = re.compile(rf"(?<![^\W_])(?:{_SIGN}[ .\-_*]){{2,}}{_SIGN}(?![^\W_])")
 _REPEATED = re.compile(r"(.)\1+", re.DOTALL)
 _STRETCHED = re.compile(r"(.)\1{2,}", re.DOTALL)
+_NUMBER = re.compile(r"[\d.,:/\-]+")
 _NONE: frozenset[str] = frozenset()
 _LETTER = np.zeros(256, np.int64)
 _LETTER[97:123] = _LETTER[65:91] = range(1, 27)
@@ -118,31 +121,37 @@ def with_stems(found: set[str]) -> set[str]:
     return found | {f"{s}-" for s in stems} | {f"{s[:4]}-" for s in stems}
 
 
+def chosen(found: set[str], wanted: Mapping[str, float] | None) -> frozenset[str]:
+    """The words and their stems; `wanted` ones only, if given."""
+    found = with_stems({w for w in found if w.isalpha()})
+    return frozenset(found if wanted is None else found & wanted.keys()) or _NONE
+
+
+def words_of(letters: list[float], wanted: Mapping[str, float] | None, word: str) -> frozenset[str]:
+    """What one written word may stand for. A number stands for itself."""
+    word = word.strip(_EDGE)
+    if word.isalpha():
+        return chosen(readings(word, letters) if _REPEATED.search(word) else {word}, wanted)
+    forms = {word, *map(word.rstrip, _ENDS)}
+    forms.update(*(joint.split(word) for joint in _JOINTS))
+    forms = {w for w in forms if not _NUMBER.fullmatch(w)}
+    return chosen(forms.union(*(readings(w, letters) for w in forms if not w.isalpha() or _REPEATED.search(w))), wanted)
+
+
 class Restorer:
     """Distinct plain words of a text and their stems, with disguised ones decoded; of `wanted` words only, if given."""
 
     def __init__(self, letters: np.ndarray, wanted: Mapping[str, float] | None = None) -> None:
         self.letters = letters.ravel().tolist()
         self.wanted = wanted
-        self.of_word = lru_cache(200_000)(self._of_word)
-
-    def _chosen(self, found: set[str]) -> frozenset[str]:
-        found = with_stems({w for w in found if w.isalpha()})
-        return frozenset(found if self.wanted is None else found & self.wanted.keys()) or _NONE
-
-    def _of_word(self, word: str) -> frozenset[str]:
-        word = word.strip(_EDGE)
-        if word.isalpha():
-            return self._chosen(readings(word, self.letters) if _REPEATED.search(word) else {word})
-        forms = {word, *map(word.rstrip, _ENDS)}
-        forms.update(*(joint.split(word) for joint in _JOINTS))
-        return self._chosen(forms.union(*(readings(w, self.letters) for w in forms if not w.isalpha() or _REPEATED.search(w))))
+        # Holds no reference to this object, so that the memory is free as soon as a task ends.
+        self.of_word = lru_cache(REMEMBERED)(partial(words_of, self.letters, wanted))
 
     def words(self, text: str) -> set[str]:
         text = text.lower()
         apart = {_JOINTS[1].sub(" ", m[0]) for m in _SPACED.finditer(text)}
         spaced = (decode(run, self.letters, edge=edge).split() for run in apart for edge in EDGE_COSTS)
-        return set().union(*map(self.of_word, set(text.split())), *map(self._chosen, map(set, spaced)))
+        return set().union(*map(self.of_word, set(text.split())), *(chosen(set(run), self.wanted) for run in spaced))
 
 
 def is_held_out(id_column: Column) -> Column:
@@ -173,7 +182,7 @@ def fit(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED)
             pairs = shingles(span_hashes(data, starts, ends), 2)
             np.minimum.at(least, text_of[: len(pairs)], pairs)
             columns = (block.column("text").to_pylist(), least.view(np.int64).tolist(), block.column("toxic").to_pylist())
-            rows = [(w, like, int(toxic)) for text, like, toxic in zip(*columns, strict=True) for w in restorer.words(text or "") if len(w) < 30]
+            rows = [(w, like, int(toxic)) for text, like, toxic in zip(*columns, strict=True) for w in restorer.words(text or "")]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=["word", "like", "toxic"])
 
@@ -184,7 +193,7 @@ def fit(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED)
     share, other = F.col("bad") / F.col("n"), 1 - F.col("bad") / F.col("n")
     surprise = F.col("n") * (share * F.log(share / toxic_share) + F.when(other > 0, other * F.log(other / (1 - toxic_share))).otherwise(0.0))
     telling = terms.where((2 * F.col("bad") >= F.col("n")) & (share > toxic_share)).where(surprise > float(np.log(max(2, terms.count()))))
-    kept = {word: (bad + 1) / (n + 2) for word, bad, n in telling.orderBy(F.desc("bad"), "word").limit(MOST_TERMS).collect()}
+    kept = {word: (bad + 1) / (n + 2) for word, bad, n in telling.collect()}  # at most the words of `most_labelled` texts
     return Model(letters, kept, 0.02)
 
 
