@@ -33,7 +33,9 @@ from pricelake.llm.hashing import BYTES_LOWER, mix, shingles, span_hashes, words
 from pricelake.llm.texts import fresh_name, read_table, saved, sent_if_small, text_blocks
 
 #: Members of a block that one task indexes at a time, and bytes of signatures that one task sorts.
-CHUNK_MEMBERS, PART_BYTES = 2_000, 24_000_000
+CHUNK_MEMBERS, PART_BYTES = 2_000, 8_000_000
+#: Signatures that a map task sorts and sends at a time.
+SENT_SIGNATURES = 250_000
 #: Orders joined in one signature, and the chance that a pair just at the threshold shares none.
 BAND_ROWS, MISSED = 7, 1e-10
 
@@ -134,7 +136,7 @@ def candidate_blocks(docs: DataFrame, size: int, percent: int, parts: int) -> Da
             seen |= sets.keys()
             signatures, of = band_signatures(list(sets.values()), percent)
             found.append((signatures, np.array(list(sets), np.int64)[of]))
-            if sum(len(s) for s, _ in found) > 2_000_000:
+            if sum(len(s) for s, _ in found) > SENT_SIGNATURES:
                 yield from rows(found)
                 found = []
         if found:
