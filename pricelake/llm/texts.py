@@ -71,6 +71,8 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str, most: int = 1_00
             own = offsets[start : stop + 1].astype(np.int64)
             yield batch.slice(start, stop - start), data[own[0] : own[-1]], own - own[0]
             start = stop
+        del batch, text, data, offsets
+        pa.default_memory_pool().release_unused()  # idle workers would keep it
 
 
 def sent_if_small(frame: DataFrame, most_rows: int = 500_000) -> DataFrame:
