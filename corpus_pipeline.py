@@ -14,8 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pricelake.llm import exact_dedup, mixing, packing, similar_documents, toxicity
 from pricelake.llm.texts import read_table, shared_folder
 
+#: Bytes of texts that Spark hands to a Python worker at a time. Its default is 10,000 rows, however long.
+BATCH_BYTES = 4_000_000
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    _bound_batches(spark)
     return toxicity.drop_toxic(docs, toxicity.fit(docs, read_table(spark, sf_dir, "labels")))
 
 
@@ -24,14 +32,17 @@ def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    _bound_batches(spark)
     return similar_documents.drop_similar(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    _bound_batches(spark)
     return mixing.mix_documents(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    _bound_batches(spark)
     return packing.pack_documents(docs)
 
 
