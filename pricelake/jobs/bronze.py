@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 
 from pricelake.jobs.clock import resolve_run_instant
 from pricelake.plans import bronze as plan
+from pricelake.plans.stored_bronze import StoredBronze
 from pricelake.sources import landing, manifest as mf, remote
+from pricelake.sources.batches import batch_name
 from pricelake.sources.tables import fresh_dir, read_input, saved_report
 
 
@@ -106,13 +109,29 @@ def bronze_lineage(spark: SparkSession, data_dir: str, run_at=None) -> DataFrame
     return stamped.select("source_system", "source_table", "date", "lakehouse_load_ts", "lakehouse_pk")
 
 
-def _raise_on_failed_feeds(status: DataFrame, raising_feeds) -> None:
-    """Write the outcome of every object, then fail if one of a raising feed failed."""
-    status, path = saved_report(status, "load-status")
-    failed = status.where((F.col("status") == "failed") & F.col("source_system").isin(list(raising_feeds)))
+def load_run(
+    spark: SparkSession, run: FetchRun, t: dt.datetime, root: str, overlap_days: int | None = None
+) -> StoredBronze:
+    """Add the run's new rows and the outcome of every object to the bronze kept in ``root``.
+
+    With ``overlap_days``, objects declared incremental append only recent bars.
+    """
+    store, name = StoredBronze(run.bronze, root, run.config_rows), batch_name(t)
+    fresh, appending = plan.new_rows(run.history, run.datasets, run.failures, run.manifest(), t, run.config_rows), None
+    if overlap_days is not None:
+        fresh, appending = plan.incremental_rows(store.read(), fresh, run.manifest(), overlap_days, run.config_rows)
+    store.load(name, fresh, appending)
+    store.outcomes.add(name, run.status())
+    return store
+
+
+def _raise_on_failed_feeds(store: StoredBronze, status: DataFrame, t: dt.datetime, raising_feeds) -> None:
+    """Fail if an object of a raising feed failed in the run."""
+    outcomes = store.outcomes.read(status.schema, [batch_name(t)])
+    failed = outcomes.where((F.col("status") == "failed") & F.col("source_system").isin(list(raising_feeds)))
     first = failed.orderBy("source_system", "source_table").first()
     if first:
-        raise LoadFailed(f"fetch failed for {failed.count()} object(s), first {first.source_system}/{first.source_table}; every outcome is in {path}")
+        raise LoadFailed(f"fetch failed for {failed.count()} object(s), first {first.source_system}/{first.source_table}; every outcome is in {store.outcomes.root}")
 
 
 def bronze_load(
@@ -123,21 +142,20 @@ def bronze_load(
     on_failure: str = "report",
     raising_feeds=("feed_a",),
 ) -> DataFrame:
-    """Load the fetch run into bronze, partitioned by feed; return the new bronze.
+    """Load the fetch run into bronze; return the new bronze.
 
-    Loaded objects' rows are replaced, empty and failed objects keep theirs. With
-    ``on_failure="raise"`` the job fails after writing when an object of a feed in
-    ``raising_feeds`` failed; other feeds' failures are only reported.
+    Loaded objects' rows are replaced, empty and failed objects keep theirs. ``bronze_dir``
+    keeps this and later loads on top of the folder's bronze, and the outcome of every
+    object; a load writes only its own rows, partitioned by feed. With ``on_failure="raise"``
+    the job fails after writing when an object of a feed in ``raising_feeds`` failed; other
+    feeds' failures are only reported.
     """
     run = fetch_run(spark, data_dir)
     t = resolve_run_instant(run.bronze, run_at)
-    status = run.status()
-    fresh = plan.new_rows(run.history, run.datasets, run.failures, run.manifest(), t, run.config_rows)
-    path = bronze_dir or fresh_dir(spark, "bronze")
-    plan.replace_loaded(run.bronze, fresh, run.config_rows).write.mode("overwrite").partitionBy("source_system").parquet(path)
+    store = load_run(spark, run, t, bronze_dir or fresh_dir(spark, "bronze"))
     if on_failure == "raise":
-        _raise_on_failed_feeds(status, raising_feeds)
-    return plan.bronze_shape(spark.read.parquet(path))
+        _raise_on_failed_feeds(store, run.status(), t, raising_feeds)
+    return store.read()
 
 
 def fetch_to_bronze(
@@ -158,9 +176,9 @@ def fetch_to_bronze(
     datasets = remote.land(remote.fetch_datasets(manifest, fetch_dataset, **fetching), fresh_dir(spark, "fetched-datasets"))
     failures = remote.errors_of(history).unionByName(remote.errors_of(datasets))
     fresh = plan.new_rows(remote.bars_of(history), remote.bars_of(datasets).dropDuplicates(), failures, manifest, t, config_rows)
-    path = bronze_dir or fresh_dir(spark, "bronze")
-    plan.replace_loaded(old, fresh, config_rows).write.mode("overwrite").partitionBy("source_system").parquet(path)
-    return plan.bronze_shape(spark.read.parquet(path))
+    store = StoredBronze(old, bronze_dir or fresh_dir(spark, "bronze"), config_rows)
+    store.load(batch_name(t), fresh)
+    return store.read()
 
 
 def incremental_bronze_load(
@@ -169,13 +187,7 @@ def incremental_bronze_load(
     """Like ``bronze_load``, but incremental objects append only recent bars."""
     run = fetch_run(spark, data_dir)
     t = resolve_run_instant(run.bronze, run_at)
-    manifest = run.manifest()
-    fresh = plan.new_rows(run.history, run.datasets, run.failures, manifest, t, run.config_rows)
-    path = bronze_dir or fresh_dir(spark, "bronze")
-    plan.append_incremental(run.bronze, fresh, manifest, overlap_days, run.config_rows).write.mode("overwrite").partitionBy(
-        "source_system"
-    ).parquet(path)
-    return plan.bronze_shape(spark.read.parquet(path))
+    return load_run(spark, run, t, bronze_dir or fresh_dir(spark, "bronze"), overlap_days).read()
 
 
 def landing_vs_bronze_diff(spark: SparkSession, data_dir: str, run_at=None) -> DataFrame:

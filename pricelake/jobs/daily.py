@@ -16,13 +16,16 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricelake.jobs.bronze import fetch_run
 from pricelake.jobs.clock import resolve_run_instant
 from pricelake.operators import quality as q
 from pricelake.plans import bronze as bronze_plan
 from pricelake.plans.gold import MONTHLY_TABLE, MOVEMENT_TABLE, alert_rows, monthly_gold, movement_gold
-from pricelake.plans.silver import build_silver_bucketed, default_buckets, read_silver, write_silver
+from pricelake.plans.silver import SILVER_SCHEMA, build_silver_bucketed, default_buckets, read_silver, write_silver
+from pricelake.plans.stored_bronze import StoredBronze
+from pricelake.sources.batches import batch_name
 from pricelake.sources.schemas import BRONZE_COLUMNS
 from pricelake.sources.tables import committed, lake_root
 
@@ -44,10 +47,11 @@ def _together(*steps: Callable[[], DataFrame]) -> list[DataFrame]:
         return [f.result() for f in futures]
 
 
-def _step(spark: SparkSession, path: str, build: Callable[[str], None]) -> DataFrame:
+def _step(spark: SparkSession, path: str, build: Callable[[str], None], schema: T.StructType | None = None) -> DataFrame:
+    """Build what isn't there yet, and read it; partitioned tables, which may have no files, need a ``schema``."""
     if not committed(spark, path):
         build(path)
-    return spark.read.parquet(path)
+    return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
 
 
 def daily_refresh(
@@ -70,11 +74,9 @@ def daily_refresh(
     manifest = _step(spark, f"{folder}/manifest", lambda p: run.manifest().write.mode("overwrite").parquet(p))
     status = _step(spark, f"{folder}/load_status", lambda p: run.status().write.mode("overwrite").parquet(p))
 
-    def load_bronze(p: str) -> None:
-        fresh = bronze_plan.new_rows(run.history, run.datasets, run.failures, manifest, t, run.config_rows)
-        bronze_plan.replace_loaded(run.bronze, fresh, run.config_rows).write.mode("overwrite").partitionBy("source_system").parquet(p)
-
-    bronze = _step(spark, f"{folder}/bronze", load_bronze)
+    store = StoredBronze(run.bronze, f"{folder}/bronze", run.config_rows)
+    store.load(batch_name(t), bronze_plan.new_rows(run.history, run.datasets, run.failures, manifest, t, run.config_rows))
+    bronze = store.read()
     buckets = default_buckets(spark)
     # Validation and silver both read only bronze, and the two gold tables only
     # silver: each pair runs as concurrent Spark jobs from two driver threads.
@@ -89,6 +91,7 @@ def daily_refresh(
             spark,
             f"{folder}/silver",
             lambda p: write_silver(build_silver_bucketed(bronze.select(*BRONZE_COLUMNS), buckets), p, buckets),
+            SILVER_SCHEMA,
         ),
     )
     silver = read_silver(spark, f"{folder}/silver")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.jobs.clock import resolve_run_instant
+from pricelake.operators.joins import broadcast_if_bounded
 from pricelake.operators.movement import stack_frames
 from pricelake.operators.indicators import SERIES_KEY, daily_return as return_expr, with_indicators
 from pricelake.operators.versions import as_of, latest_version as latest, valid_prices as valid
@@ -19,6 +21,7 @@ from pricelake.plans.silver import (
     stored_buckets,
     write_silver,
 )
+from pricelake.sources.batches import batch_name
 from pricelake.sources.tables import fresh_dir, read_input
 
 
@@ -107,16 +110,21 @@ def silver_incremental_refresh(
     is built first. The result equals a full rebuild on the new bronze, while
     partitions holding only unchanged series keep their files.
     """
-    from pricelake.jobs.bronze import bronze_load
+    from pricelake.jobs.bronze import fetch_run, load_run
 
-    old_bronze = bronze(spark, data_dir)
+    run = fetch_run(spark, data_dir)
+    old_bronze = run.bronze
     path = silver_dir
     if path is None:
         path = fresh_dir(spark, "silver")
         write_silver(build_silver_bucketed(old_bronze, default_buckets(spark)), path, default_buckets(spark))
     buckets = stored_buckets(spark, path) or default_buckets(spark)
-    new_bronze = bronze_load(spark, data_dir, run_at).drop("adj_open", "adj_high", "adj_low", "adj_volume")
-    changed = changed_series(old_bronze, new_bronze)
+    t = resolve_run_instant(old_bronze, run_at)
+    store = load_run(spark, run, t, fresh_dir(spark, "bronze"))
+    new_bronze = store.read().drop("adj_open", "adj_high", "adj_low", "adj_volume")
+    # Only series that the load brought rows of can have changed.
+    loaded = broadcast_if_bounded(store.objects(batch_name(t)), run.config_rows)
+    changed = changed_series(old_bronze.join(loaded, [*SERIES_KEY], "left_semi").select(*new_bronze.columns), new_bronze.join(loaded, [*SERIES_KEY], "left_semi"))
     refresh_changed_series(spark, path, new_bronze, changed, fresh_dir(spark, "silver-staging"), buckets)
     return read_silver(spark, path)
 

@@ -101,7 +101,7 @@ def write_tables_by_key(
     df.write.format(fmt).mode("overwrite").partitionBy(namespace_col, table_col).save(root)
     folders: dict[tuple[str, str], str] = {}
     prefix_ns, prefix_t = f"/{namespace_col}=", f"/{table_col}="
-    for path in spark.read.format(fmt).load(root).inputFiles():
+    for path in spark.read.format(fmt).schema(df.schema).load(root).inputFiles():
         folder = path.rsplit("/", 1)[0]
         ns_part = folder.rsplit(prefix_t, 1)
         namespace = unquote(ns_part[0].rsplit(prefix_ns, 1)[1])

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelake.plans import bronze as plan
+from pricelake.plans.stored_bronze import StoredBronze
 from pricelake.sources import landing
 from pricelake.sources.manifest import ConfigurationError, build_manifest
 from pricelake.sources.schemas import (
@@ -14,6 +15,7 @@ from pricelake.sources.schemas import (
     INTEGRATIONS_SCHEMA,
     LANDED_DATASETS_SCHEMA,
     LANDED_HISTORY_SCHEMA,
+    LOADED_BRONZE_SCHEMA,
 )
 from tests.helpers import T0, bar, bronze_df
 
@@ -140,11 +142,13 @@ def old_bronze(spark):
     ])
 
 
-def test_bronze_load_replaces_loaded_keeps_empty_and_failed(spark):
+def test_bronze_load_replaces_loaded_keeps_empty_and_failed(spark, scratch_dir):
     s, h, d = status(spark)
     manifest = build_manifest(feeds(spark), objects(spark))
     fresh = plan.new_rows(h, d, failures(spark), manifest, RUN, config_rows=5)
-    out = plan.replace_loaded(old_bronze(spark), fresh, config_rows=5).collect()
+    store = StoredBronze(old_bronze(spark), scratch_dir, 5)
+    store.load("run-1", fresh)
+    out = store.read().collect()
     by = {}
     for r in out:
         by.setdefault(r.source_table, []).append(r)
@@ -154,13 +158,36 @@ def test_bronze_load_replaces_loaded_keeps_empty_and_failed(spark):
     assert len(by["DDD"]) == 2 and "EEE" not in by
 
 
-def test_incremental_load_appends_with_overlap(spark):
+def test_incremental_load_appends_with_overlap(spark, scratch_dir):
     s, h, d = status(spark)
     manifest = build_manifest(feeds(spark), objects(spark))
     fresh = plan.new_rows(h, d, failures(spark), manifest, RUN, config_rows=5)
-    out = plan.append_incremental(old_bronze(spark), fresh, manifest, overlap_days=7, config_rows=5)
+
+    def load(days):
+        store = StoredBronze(old_bronze(spark), f"{scratch_dir}/{days}", 5)
+        store.load("run-1", *plan.incremental_rows(store.read(), fresh, manifest, days, 5))
+        return store.read()
+
+    out = load(7)
     aaa = out.where(F.col("source_table") == "AAA").collect()
     assert len(aaa) == 4
     assert sum(1 for r in aaa if r.lakehouse_load_ts.replace(tzinfo=None) == RUN.replace(tzinfo=None)) == 2
-    short = plan.append_incremental(old_bronze(spark), fresh, manifest, overlap_days=0, config_rows=5)
+    short = load(0)
     assert short.where(F.col("source_table") == "AAA").count() == 2
+
+
+def test_loads_write_only_their_rows_and_count_once_finished(spark, scratch_dir):
+    store = StoredBronze(old_bronze(spark), scratch_dir, 5)
+    closes = lambda: sorted((r.source_table, r.close) for r in store.read().collect())
+    row = lambda name, close: bronze_df(spark, [bar(name, close=close)])
+    before = closes()
+    store.rows.add("run-1", plan.bronze_shape(row("BBB", 5.0)), "source_system")
+    assert closes() == before  # stopped before the load was finished
+    store.load("run-1", row("BBB", 6.0))
+    assert closes() == [("AAA", 1.0), ("AAA", 1.0), ("BBB", 5.0), ("CCC", 3.0)]
+    store.load("run-2", row("BBB", 7.0).union(row("NEW", 1.0)))
+    store.load("run-2", row("BBB", 9.0))  # repeated: the finished load stays
+    assert closes() == [("AAA", 1.0), ("AAA", 1.0), ("BBB", 7.0), ("CCC", 3.0), ("NEW", 1.0)]
+    store.load("run-3", row("CCC", 8.0), appending=row("CCC", 0.0))
+    assert [c for n, c in closes() if n == "CCC"] == [3.0, 8.0]
+    assert store.rows.read(LOADED_BRONZE_SCHEMA).count() == 4

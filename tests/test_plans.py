@@ -8,6 +8,7 @@ from pricelake.operators import movement as mv
 from pricelake.operators.summaries import monthly_summary, trailing_years
 from pricelake.operators.versions import latest_version
 from pricelake.plans import bronze as bronze_plan
+from pricelake.plans.stored_bronze import StoredBronze
 from pricelake.plans.silver import build_silver, build_silver_bucketed, read_silver, write_silver
 from pricelake.sources.tables import read_input
 
@@ -53,10 +54,12 @@ def test_projection_reaches_the_scan(spark, small_dir):
     assert read_schema and "dividends" not in read_schema[0]
 
 
-def test_configuration_sides_are_broadcast(spark, small_dir):
+def test_configuration_sides_are_broadcast(spark, small_dir, scratch_dir):
     bronze = read_input(spark, small_dir, "bronze_bars")
     fresh = bronze_plan.bronze_shape(bronze.limit(10))
-    text = plan(bronze_plan.replace_loaded(bronze, fresh, config_rows=100))
+    store = StoredBronze(bronze, scratch_dir, config_rows=100)
+    store.load("run-1", fresh)
+    text = plan(store.read())
     assert "BroadcastExchange" in text
 
 
