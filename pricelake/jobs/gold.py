@@ -8,13 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.jobs.clock import resolve_run_instant
+from pricelake.jobs.clock import as_instant, resolve_run_instant
 from pricelake.jobs.silver import bronze, silver
 from pricelake.plans.silver import GOLD_INPUT_COLUMNS
 from pricelake.operators import movement as mv
+from pricelake.operators.alert_history import HISTORY_SCHEMA, alert_history as alerts_by_run
 from pricelake.operators.alerts import price_alerts as crossing_thresholds
 from pricelake.operators.summaries import monthly_summary as summarize, report_order, trailing_years as since
 from pricelake.plans.gold import MONTHLY_TABLE, MOVEMENT_TABLE, alert_rows, monthly_gold, movement_gold
+from pricelake.sources.batches import BATCH, Batches, batch_instant, batch_name
 from pricelake.sources.catalog import quote, register_table
 from pricelake.sources.tables import fresh_dir
 
@@ -147,3 +149,22 @@ def price_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """From bronze through silver and movement gold to alert rows with labels."""
     return alert_rows(_movement(spark, data_dir))
 
+
+def alert_history(
+    spark: SparkSession, data_dir: str, first_run="2025-07-02T00:00:00+00:00", last_run="2026-07-01T00:00:00+00:00", history_dir: str | None = None
+) -> DataFrame:
+    """Alerts of every daily run up to ``last_run``, each with when it started and stopped.
+
+    ``history_dir`` keeps the history. Runs that it holds stay as they are, whatever is loaded
+    later; the runs since then are added.
+    """
+    history = Batches(spark, history_dir or fresh_dir(spark, "alert-history"))
+    day = lambda instant: int(as_instant(instant).timestamp()) // 86_400
+    first, last, before, kept = day(first_run), day(last_run), None, list(history.finished())
+    if kept:
+        recorded = batch_instant(kept[-1])
+        first = day(recorded) + 1
+        before = history.read(HISTORY_SCHEMA).where(F.col("run_at") == F.lit(recorded).cast("timestamp"))
+    if first <= last:
+        history.add(batch_name(as_instant(last * 86_400_000_000)), alerts_by_run(bronze(spark, data_dir), first, last, before))
+    return history.read(HISTORY_SCHEMA).drop(BATCH)
