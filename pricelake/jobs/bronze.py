@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.jobs.clock import resolve_run_instant
+from pricelake.jobs.clock import as_instant, resolve_run_instant
+from pricelake.operators.versions import in_force_since
 from pricelake.plans import bronze as plan
 from pricelake.plans.stored_bronze import StoredBronze
 from pricelake.sources import landing, manifest as mf, remote
@@ -190,6 +191,20 @@ def incremental_bronze_load(
     return load_run(spark, run, t, bronze_dir or fresh_dir(spark, "bronze"), overlap_days).read()
 
 
+def bronze_retention(
+    spark: SparkSession, data_dir: str, run_at="2026-07-01T00:00:00+00:00", keep_days: int = 30, bronze_dir: str | None = None
+) -> DataFrame:
+    """Thin out bronze: drop versions that were replaced more than ``keep_days`` before the run.
+
+    Every key keeps its latest version, so silver stays the same. ``bronze_dir`` is where
+    ``bronze_load`` keeps its loads, if any.
+    """
+    bars, t = read_input(spark, data_dir, "bronze_bars"), as_instant(run_at)
+    store = StoredBronze(bars, bronze_dir or fresh_dir(spark, "bronze"), read_input(spark, data_dir, "feed_objects").count())
+    store.rebase(batch_name(t), in_force_since(store.read(), t - dt.timedelta(days=keep_days)))
+    return store.read().select(*[f"`{c}`" for c in bars.columns])
+
+
 def landing_vs_bronze_diff(spark: SparkSession, data_dir: str, run_at=None) -> DataFrame:
     """Per loaded object: how its new rows compare with its current bronze."""
     run = fetch_run(spark, data_dir)

@@ -63,6 +63,16 @@ def as_of(bars: DataFrame, instant, load_ts: str = "lakehouse_load_ts") -> DataF
     return bars.where(F.col(load_ts) <= F.lit(instant).cast("timestamp"))
 
 
+def in_force_since(bars: DataFrame, cutoff, load_ts: str = "lakehouse_load_ts") -> DataFrame:
+    """The versions that were current at ``cutoff`` or at any instant since.
+
+    Per key: the version in force at the cutoff and one of each later load. What those
+    replaced before the cutoff is dropped, so a rerun drops nothing more.
+    """
+    period = F.greatest(F.col(load_ts), F.lit(cutoff).cast("timestamp"))
+    return latest_version(bars.withColumn("_period", period), [*VERSION_KEY, "_period"]).drop("_period")
+
+
 def valid_price_condition(open_col: str = "open", close_col: str = "close") -> Column:
     """A bar is usable when open and close are present (not NULL, not NaN) and non-zero."""
     o, c = F.col(open_col), F.col(close_col)

@@ -5,7 +5,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from pricelake.jobs import bronze as bronze_job
 from pricelake.plans import bronze as plan
+from pricelake.plans.silver import build_silver
 from pricelake.plans.stored_bronze import StoredBronze
 from pricelake.sources import landing
 from pricelake.sources.manifest import ConfigurationError, build_manifest
@@ -17,6 +19,7 @@ from pricelake.sources.schemas import (
     LANDED_HISTORY_SCHEMA,
     LOADED_BRONZE_SCHEMA,
 )
+from pricelake.sources.tables import read_input
 from tests.helpers import T0, bar, bronze_df
 
 UTC = dt.timezone.utc
@@ -191,3 +194,18 @@ def test_loads_write_only_their_rows_and_count_once_finished(spark, scratch_dir)
     store.load("run-3", row("CCC", 8.0), appending=row("CCC", 0.0))
     assert [c for n, c in closes() if n == "CCC"] == [3.0, 8.0]
     assert store.rows.read(LOADED_BRONZE_SCHEMA).count() == 4
+
+
+def test_thinned_bronze_replaces_the_old_one_and_takes_later_loads(spark, mid_dir, scratch_dir):
+    silver_of = lambda df: sorted(map(str, build_silver(df).collect()))
+    stored = read_input(spark, mid_dir, "bronze_bars")
+    loaded = bronze_job.bronze_load(spark, mid_dir, "2026-06-15T00:00:00+00:00", f"{scratch_dir}/b")
+    thin = lambda: bronze_job.bronze_retention(spark, mid_dir, bronze_dir=f"{scratch_dir}/b")
+    kept = thin()
+    assert 0 < kept.count() < loaded.count() and kept.columns == stored.columns
+    assert silver_of(kept) == silver_of(loaded.select(*kept.columns))
+    assert thin().count() == kept.count()
+    store = StoredBronze(stored, f"{scratch_dir}/b", 5)
+    store.load("run-20260702T000000.000000", bronze_df(spark, [bar("ZXI", close=4.0)]))
+    assert [r.close for r in store.read().where("source_table = 'ZXI'").collect()] == [4.0]
+    assert store.read().where("source_table <> 'ZXI'").count() == kept.where("source_table <> 'ZXI'").count()
