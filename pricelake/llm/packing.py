@@ -71,18 +71,19 @@ def best_fit(lengths: list[int], window: int) -> list[tuple[int, int]]:
     return places
 
 
-def pack_documents(docs: DataFrame, window: int = 2048, end_id: int = 1, tokenizer_dir: str | None = None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def pack_documents(docs: DataFrame, window: int = 2048, end_id: int = 1, tokenizer_dir: str | None = None, special_tokens: bool = False, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per piece of a document: where it starts in the document and where it lies in which sequence.
 
     `end_id` closes each document, so a null or empty text has one id. Repeated rows are packed each.
     `ids_crc32` covers the piece's ids as little-endian unsigned 32-bit integers; `doc_tokens` counts
-    the document's ids with its end. An empty table gives no rows.
+    the document's ids with its end. An empty table gives no rows. With `special_tokens`, a text that
+    spells one out gets its id; leave it off where texts could close documents that way.
     """
     end = end_id.to_bytes(4, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = chunk_encoder(tokenizer_path(tokenizer_dir, "byte_bpe_50k.json"))
+        encoder = chunk_encoder(tokenizer_path(tokenizer_dir, "byte_bpe_50k.json"), special_tokens)
         base = TaskContext.get().partitionId() << 36
         schema = pa.schema([(c.split()[0], pa.int64()) for c in SCHEMA.split(", ")])
         made, rest = 0, []
@@ -111,4 +112,4 @@ def pack_documents(docs: DataFrame, window: int = 2048, end_id: int = 1, tokeniz
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens."""
-    return pack_documents(read_table(spark, data_dir, "documents"))
+    return pack_documents(read_table(spark, data_dir, "documents"), special_tokens=True)

@@ -18,11 +18,16 @@ _OTHER_SPACE = ("  ", " \n", "\n ", "\n\n", *(c for c in map(chr, range(0x3001))
 
 
 class ChunkEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, exactly as the tokenizer does on the whole text."""
+    """Encodes texts to little-endian unsigned 32-bit ids, exactly as the tokenizer does on the whole text.
 
-    def __init__(self, path: str) -> None:
+    With `special_tokens`, their strings in a text become their ids; else they are ordinary text.
+    """
+
+    def __init__(self, path: str, special_tokens: bool = False) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.tokenizer.encode_special_tokens = not special_tokens
+        #: Texts with one of these are encoded whole.
+        self.whole_only = (*_OTHER_SPACE, *(t.content for t in self.tokenizer.get_added_tokens_decoder().values() if special_tokens))
         self.newline, *marks = self._whole(["\n", *_MARKS])
         self.marks = dict(zip(_MARKS, marks, strict=True))
         #: Chunks as they follow a space; those that follow a newline begin with it.
@@ -43,7 +48,7 @@ class ChunkEncoder:
         if len(self.chunks) > MOST_CHUNKS:
             self.chunks.clear()
         # A leading newline makes every chunk follow a space or newline; its id is cut off again.
-        split = [None if t[-1:] in ("", " ", "\n") or t[0] in " \n" or any(s in t for s in _OTHER_SPACE) else f"\n{t}".replace("\n", " \n").split(" ")[1:] for t in texts]
+        split = [None if t[-1:] in ("", " ", "\n") or t[0] in " \n" or any(s in t for s in self.whole_only) else f"\n{t}".replace("\n", " \n").split(" ")[1:] for t in texts]
         new = set().union(*[s for s in split if s]).difference(self.chunks)
         marked = {c for c in new if c[-1] in self.marks and c[-2:-1].isalpha()}
         self._remember((new - marked) | {c[:-1] for c in marked}.difference(self.chunks))
@@ -59,5 +64,5 @@ class ChunkEncoder:
 
 
 @cache
-def chunk_encoder(path: str) -> ChunkEncoder:
-    return ChunkEncoder(path)
+def chunk_encoder(path: str, special_tokens: bool = False) -> ChunkEncoder:
+    return ChunkEncoder(path, special_tokens)
