@@ -126,13 +126,12 @@ def load_run(
     return store
 
 
-def _raise_on_failed_feeds(store: StoredBronze, status: DataFrame, t: dt.datetime, raising_feeds) -> None:
+def _raise_on_failed_feeds(outcomes: DataFrame, raising_feeds, kept_in: str = "load_status") -> None:
     """Fail if an object of a raising feed failed in the run."""
-    outcomes = store.outcomes.read(status.schema, [batch_name(t)])
     failed = outcomes.where((F.col("status") == "failed") & F.col("source_system").isin(list(raising_feeds)))
     first = failed.orderBy("source_system", "source_table").first()
     if first:
-        raise LoadFailed(f"fetch failed for {failed.count()} object(s), first {first.source_system}/{first.source_table}; every outcome is in {store.outcomes.root}")
+        raise LoadFailed(f"fetch failed for {failed.count()} object(s), first {first.source_system}/{first.source_table}; every outcome is in {kept_in}")
 
 
 def bronze_load(
@@ -155,7 +154,8 @@ def bronze_load(
     t = resolve_run_instant(run.bronze, run_at)
     store = load_run(spark, run, t, bronze_dir or fresh_dir(spark, "bronze"))
     if on_failure == "raise":
-        _raise_on_failed_feeds(store, run.status(), t, raising_feeds)
+        outcomes = store.outcomes.read(run.status().schema, [batch_name(t)])
+        _raise_on_failed_feeds(outcomes, raising_feeds, store.outcomes.root)
     return store.read()
 
 

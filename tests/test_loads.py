@@ -209,3 +209,9 @@ def test_thinned_bronze_replaces_the_old_one_and_takes_later_loads(spark, mid_di
     store.load("run-20260702T000000.000000", bronze_df(spark, [bar("ZXI", close=4.0)]))
     assert [r.close for r in store.read().where("source_table = 'ZXI'").collect()] == [4.0]
     assert store.read().where("source_table <> 'ZXI'").count() == kept.where("source_table <> 'ZXI'").count()
+
+
+def test_a_failed_load_names_its_outcomes_after_writing(spark, mid_dir, scratch_dir):
+    with pytest.raises(bronze_job.LoadFailed, match="every outcome is in"):
+        bronze_job.bronze_load(spark, mid_dir, bronze_dir=scratch_dir, on_failure="raise", raising_feeds=("feed_a", "feed_b", "feed_c"))
+    assert spark.read.parquet(f"{scratch_dir}/outcomes").where("status = 'failed'").count() > 0
