@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.numeric import nan_to_null
+from pricelake.operators.movement import stack_frames
 
 SERIES = ["source_system", "source_table"]
 KEY = ["source_system", "lakehouse_pk"]
@@ -143,3 +144,15 @@ def top_per_group(df: DataFrame, group: list[str], order_col: str, k: int) -> Da
     """The ``k`` rows of each group greatest in ``order_col``; ties broken by the rest."""
     w = Window.partitionBy(*group).orderBy(F.col(order_col).desc(), *[F.col(c) for c in df.columns if c not in group and c != order_col])
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k).drop("_rank")
+
+
+def rows_per_layer(layers: dict[str, DataFrame], key: str) -> DataFrame:
+    """Per value of ``key``: its rows in each layer, 0 where it has none.
+
+    Each layer is counted by itself, so only one row per key and layer meets in the end.
+    """
+    counts = [
+        layer.groupBy(key).agg(*[(F.count(F.lit(1)) if name == own else F.lit(0).cast("long")).alias(name) for name in layers])
+        for own, layer in layers.items()
+    ]
+    return stack_frames(counts).groupBy(key).agg(*[F.sum(name).alias(name) for name in layers])

@@ -45,7 +45,7 @@ def _make_room(spark: SparkSession, namespace: str, table: str) -> None:
     if kind == "MANAGED":
         spark.sql(f"ALTER TABLE {full} RENAME TO {quote(namespace)}.{quote(f'{table}{REPLACED}{uuid.uuid4().hex[:12]}')}")
     else:
-        spark.sql(f"DROP TABLE {full}")
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {full}")
 
 
 def register_table(spark: SparkSession, namespace: str, table: str, location: str, fmt: str = "parquet") -> None:
@@ -55,6 +55,18 @@ def register_table(spark: SparkSession, namespace: str, table: str, location: st
     spark.sql(f"CREATE TABLE {quote(namespace)}.{quote(table)} USING {fmt} LOCATION '{location}'")
 
 
+def set_view(spark: SparkSession, namespace: str, name: str, query: str) -> None:
+    """Make ``namespace.name`` a view of ``query``. An existing view changes in one step, so
+    that readers find the old query or the new one."""
+    full = f"{quote(namespace)}.{quote(name)}"
+    if spark.catalog.tableExists(full) and spark.catalog.getTable(full).tableType == "VIEW":
+        spark.sql(f"ALTER VIEW {full} AS {query}")
+        return
+    create_namespace(spark, namespace)
+    _make_room(spark, namespace, name)
+    spark.sql(f"CREATE VIEW {full} AS {query}")
+
+
 def write_table(
     df: DataFrame, namespace: str, table: str, location: str, fmt: str = "parquet", mode: str = "overwrite"
 ) -> DataFrame:
