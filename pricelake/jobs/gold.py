@@ -14,7 +14,12 @@ from pricelake.plans.silver import GOLD_INPUT_COLUMNS
 from pricelake.operators import movement as mv
 from pricelake.operators.alert_history import HISTORY_SCHEMA, alert_history as alerts_by_run
 from pricelake.operators.alerts import price_alerts as crossing_thresholds
-from pricelake.operators.summaries import monthly_summary as summarize, report_order, trailing_years as since
+from pricelake.operators.backtest import alert_backtest as judge_alerts, replayed_changes
+from pricelake.operators.beta import benchmark_beta as beta_by_year
+from pricelake.operators.indicators import with_daily_return
+from pricelake.operators.segments import DEFAULT_HOT_ROWS, hot_groups
+from pricelake.operators.summaries import monthly_returns, monthly_summary as summarize, report_order, trailing_years as since
+from pricelake.operators.versions import latest_version, valid_prices
 from pricelake.plans.gold import MONTHLY_TABLE, MOVEMENT_TABLE, alert_rows, monthly_gold, movement_gold
 from pricelake.sources.batches import BATCH, Batches, batch_instant, batch_name
 from pricelake.sources.catalog import quote, register_table
@@ -168,3 +173,26 @@ def alert_history(
     if first <= last:
         history.add(batch_name(as_instant(last * 86_400_000_000)), alerts_by_run(bronze(spark, data_dir), first, last, before))
     return history.read(HISTORY_SCHEMA).drop(BATCH)
+
+
+def _daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current, valid bars with their return, without the indicators that need windows."""
+    return with_daily_return(valid_prices(latest_version(bronze(spark, data_dir).select(*GOLD_INPUT_COLUMNS))))
+
+
+def alert_backtest(spark: SparkSession, data_dir: str, follow: int = 10) -> DataFrame:
+    """Replay the alert thresholds over all history: per rule and year, the alerts and what prices did next."""
+    # Raw bars bound a stock's current ones, and counting them reads one column.
+    hot = hot_groups(bronze(spark, data_dir), ["source_table"], DEFAULT_HOT_ROWS)
+    return judge_alerts(replayed_changes(_daily_returns(spark, data_dir), follow=follow, hot=hot), follow=follow)
+
+
+def monthly_returns_compounded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' return from month end to month end, next to the mean of its daily returns."""
+    return monthly_returns(_daily_returns(spark, data_dir))
+
+
+def benchmark_beta(spark: SparkSession, data_dir: str, feed: str = "feed_a", ticker: str = "ZXI") -> DataFrame:
+    """Beta and correlation of every series with the benchmark series, per year."""
+    own = bronze(spark, data_dir).where((F.col("source_system") == feed) & (F.col("source_table") == ticker))
+    return beta_by_year(_daily_returns(spark, data_dir), feed, ticker, own.select("lakehouse_pk").distinct().count())

@@ -18,7 +18,8 @@ DEFAULT_RULES = [
 ]
 
 
-def _crossings(rules):
+def crossings(rules):
+    """Each rule as (horizon, column, condition), once for rises and once for falls."""
     ups = [(n, c, F.col(c) > F.lit(t)) for n, c, t in rules]
     downs = [(n, c, F.col(c) < F.lit(-t)) for n, c, t in rules]
     return ups, downs
@@ -26,7 +27,7 @@ def _crossings(rules):
 
 def price_alerts(movement: DataFrame, rules: Sequence[tuple[int, str, float]] = DEFAULT_RULES, stock: str = "stock_name") -> DataFrame:
     """Movement rows crossing any threshold; NULL crosses nothing."""
-    ups, downs = _crossings(rules)
+    ups, downs = crossings(rules)
     crossed = None
     for _, _, cond in ups + downs:
         cond = F.coalesce(cond, F.lit(False))
@@ -36,7 +37,7 @@ def price_alerts(movement: DataFrame, rules: Sequence[tuple[int, str, float]] =
 
 def alert_messages(alerts: DataFrame, rules: Sequence[tuple[int, str, float]] = DEFAULT_RULES, stock: str = "stock_name") -> DataFrame:
     """Add the crossed thresholds, positives first then negatives, and one message."""
-    ups, downs = _crossings(rules)
+    ups, downs = crossings(rules)
     labels = [
         F.when(cond, F.concat(F.lit(f"{n}-day {side} ("), short_decimal(c), F.lit(")")))
         for side, group in (("positive", ups), ("negative", downs))

@@ -2,7 +2,7 @@
 
 A window partitioned by a group puts the whole group in one task. Groups above
 ``hot_rows`` rows take another path, so no task holds more than about
-``chunk_rows + lookback`` rows of one group:
+``chunk_rows + lookback + lookahead`` rows of one group:
 
 1. range-partition their rows by (group, order); Spark samples the keys, so a hot
    group spans many partitions, each a contiguous run of its rows;
@@ -11,12 +11,13 @@ A window partitioned by a group puts the whole group in one task. Groups above
    every row its exact position in the group;
    (the range-partitioned rows are checkpointed, so those partitions are fixed);
 3. cut positions into chunks of ``chunk_rows``; the last ``lookback`` rows of
-   each chunk are copied into the next chunk as a halo;
+   each chunk are copied into the next chunk as a halo, and its first ``lookahead``
+   rows into the chunk before;
 4. evaluate the window per (group, chunk) in position order and drop the halo
    copies.
 
-Window functions that look back at most ``lookback`` rows (row frames, ``lag``)
-give exactly what they give over the whole group. The group's position is exposed
+Window functions that look back at most ``lookback`` rows and ahead at most
+``lookahead`` (row frames, ``lag``, ``lead``) give exactly what they give over the whole group. The group's position is exposed
 as a column, for functions like ``row_number`` that need it.
 """
 
@@ -85,9 +86,11 @@ def windowed_by_rows(
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     segments: int | None = None,
     hot: list[tuple] | None = None,
+    lookahead: int = 0,
 ) -> DataFrame:
     """``df`` with ``columns(window)`` added, where ``window`` is partitioned by
-    ``group`` and ordered by position; each column may look back ``lookback`` rows.
+    ``group`` and ordered by position; each column may look back ``lookback`` rows
+    and ahead ``lookahead`` rows.
 
     The result also carries ``_position``, the row's 1-based place in its group.
     ``hot`` lists the groups to split; by default those of ``df`` above
@@ -96,8 +99,8 @@ def windowed_by_rows(
     """
     group = list(group)
     order = [F.col(o) if isinstance(o, str) else o for o in order]
-    if chunk_rows <= lookback:
-        raise ValueError("chunk_rows must exceed lookback")
+    if chunk_rows <= max(lookback, lookahead):
+        raise ValueError("chunk_rows must exceed lookback and lookahead")
     if hot is None:
         hot = hot_groups(df, group, hot_rows)
 
@@ -118,11 +121,12 @@ def windowed_by_rows(
     positioned = _positioned(hot_rows_df, group, order, segments, len(hot))
 
     chunk = F.floor((F.col(POSITION) - 1) / F.lit(chunk_rows)).cast("long")
-    in_halo = ((F.col(POSITION) - 1) % F.lit(chunk_rows)) >= F.lit(chunk_rows - lookback)
-    copies = F.when(in_halo & F.lit(lookback > 0), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
-    spread = positioned.withColumn("_halo", F.explode(copies)).withColumn(
-        "_chunk", chunk + F.when(F.col("_halo"), F.lit(1)).otherwise(F.lit(0))
-    )
+    place = (F.col(POSITION) - 1) % F.lit(chunk_rows)
+    # Each row goes to its own chunk and, near a border, to the neighbour that looks at it.
+    shifts = F.array_compact(F.array(
+        F.lit(0), F.when(place >= chunk_rows - lookback, F.lit(1)), F.when((place < lookahead) & (chunk > 0), F.lit(-1))
+    ))
+    spread = positioned.withColumn("_halo", F.explode(shifts)).withColumn("_chunk", chunk + F.col("_halo"))
     w = Window.partitionBy(*group, "_chunk").orderBy(POSITION)
-    done = spread.select("*", *columns(w)).where(~F.col("_halo")).drop("_halo", "_chunk")
+    done = spread.select("*", *columns(w)).where(F.col("_halo") == 0).drop("_halo", "_chunk")
     return plain(cold_rows).unionByName(done.select(*plain(cold_rows).columns))

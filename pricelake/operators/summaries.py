@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.numeric import round_half_away
@@ -49,6 +49,27 @@ def monthly_summary(rows: DataFrame, keys: Sequence[str] = ("stock_name",)) -> D
     ).agg(*aggs)
 
 
+def monthly_returns(silver: DataFrame) -> DataFrame:
+    """Per series and month: the return from the last close of the month before to its own.
+
+    That is what the month's close-to-close returns compound to. Months without rows are
+    skipped: the base is the last close of the nearest earlier month, NULL in the first one.
+    The unweighted mean of the daily returns stands next to it.
+    """
+    month = [F.year("date").alias("year"), F.month("date").alias("month")]
+    months = silver.groupBy("source_system", F.col("source_table").alias("stock_name"), *month).agg(
+        F.max_by("close", F.struct("date", "lakehouse_pk")).alias("last_close"),
+        round_half_away(F.avg("percentage_change_1d"), 2).alias("avg_percentage_change_1d"),
+    )
+    earlier = Window.partitionBy("source_system", "stock_name").orderBy("year", "month")
+    base = F.col("base_close")
+    return months.withColumn("base_close", F.lag("last_close").over(earlier)).select(
+        "source_system", "stock_name", "year", "month", "base_close", "last_close",
+        round_half_away(F.try_divide(F.col("last_close") - base, base) * 100, 2).alias("compounded_return"),
+        "avg_percentage_change_1d",
+    )
+
+
 def report_order(summary: DataFrame, stock: str = "stock_name") -> DataFrame:
     """Stock ascending, then the newest month first."""
     return summary.orderBy(F.col(stock).asc(), F.col("year").desc(), F.col("month").desc())

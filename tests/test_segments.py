@@ -42,3 +42,12 @@ def test_positions_are_exact_when_chunks_are_tiny(spark):
         group = [r for r in rows if r.g == g]
         assert [r[POSITION] for r in group] == list(range(1, len(group) + 1))
         assert [r.lag2 for r in group] == [None, None] + [r.v for r in group[:-2]]
+
+
+def test_windows_that_look_ahead_cross_chunk_borders(spark):
+    df = spark.range(0, 300).select((F.col("id") % 3).alias("g"), (F.col("id") * 7 % 301).alias("v"))
+    both = lambda w: [F.lag("v", 2).over(w).alias("before"), F.lead("v", 3).over(w).alias("after")]
+    whole = windowed_by_rows(df, ["g"], ["v"], 2, both, hot=[], lookahead=3)
+    for chunk_rows in (4, 7, 100):
+        split = windowed_by_rows(df, ["g"], ["v"], 2, both, hot_rows=0, chunk_rows=chunk_rows, segments=4, lookahead=3)
+        assert canon(split) == canon(whole)
