@@ -13,7 +13,8 @@ from pricelake.operators.versions import in_force_since
 from pricelake.plans import bronze as plan
 from pricelake.plans.stored_bronze import StoredBronze
 from pricelake.sources import landing, manifest as mf, remote
-from pricelake.sources.batches import batch_name
+from pricelake.sources.batches import BATCH, batch_name
+from pricelake.sources.schemas import LOADED_BRONZE_SCHEMA
 from pricelake.sources.tables import fresh_dir, read_input, saved_report
 
 
@@ -160,26 +161,47 @@ def bronze_load(
 
 
 def fetch_to_bronze(
-    spark: SparkSession, data_dir: str, fetch_history, fetch_dataset, run_at=None, bronze_dir: str | None = None, **fetching
+    spark: SparkSession,
+    data_dir: str,
+    fetch_history,
+    fetch_dataset,
+    run_at=None,
+    bronze_dir: str | None = None,
+    on_failure: str = "report",
+    raising_feeds=("feed_a",),
+    new_only: bool = False,
+    **fetching,
 ) -> DataFrame:
     """Fetch every configured object from its vendor and load what came into bronze.
 
     Feeds with a database code are fetched page by page with ``fetch_dataset``, the
-    others whole with ``fetch_history``; ``fetching`` goes to both fetches. The outcome
-    is landed first, so every object is requested once, then loaded as ``bronze_load``
-    does. Returns the new bronze.
+    others whole with ``fetch_history``; ``fetching`` goes to both fetches. Replies are kept
+    in ``bronze_dir`` as they come, so a stopped run that is repeated with the same folder and
+    instant asks only for what it lacks. They are then loaded, with the outcome of every
+    object, and failures raised, as ``bronze_load`` does. Returns the new bronze, or with
+    ``new_only`` the rows that this run wrote.
     """
     objects, old = read_input(spark, data_dir, "feed_objects"), read_input(spark, data_dir, "bronze_bars")
     manifest, _ = saved_report(mf.build_manifest(read_input(spark, data_dir, "integrations"), objects), "manifest")
     t, config_rows = resolve_run_instant(old, run_at), objects.count()
-    whole = manifest.where(F.col("source_database").isNull())
-    history = remote.land(remote.fetch_histories(whole, fetch_history, **fetching), fresh_dir(spark, "fetched-histories"))
-    datasets = remote.land(remote.fetch_datasets(manifest, fetch_dataset, **fetching), fresh_dir(spark, "fetched-datasets"))
+    root, name = bronze_dir or fresh_dir(spark, "bronze"), batch_name(t)
+
+    def replies(fetch_all, wanted: DataFrame, fetch, schema) -> DataFrame:
+        ask = lambda left, tasks: fetch_all(left, fetch, **{"concurrency": tasks, **fetching})
+        return remote.fetch_remaining(wanted, ask, schema, f"{root}/replies/{name}/{fetch_all.__name__}")
+
+    paged = F.col("source_database").isNotNull()
+    history = replies(remote.fetch_histories, manifest.where(~paged), fetch_history, remote.HISTORY_OUTCOME)
+    datasets = replies(remote.fetch_datasets, manifest.where(paged), fetch_dataset, remote.DATASET_OUTCOME)
     failures = remote.errors_of(history).unionByName(remote.errors_of(datasets))
-    fresh = plan.new_rows(remote.bars_of(history), remote.bars_of(datasets).dropDuplicates(), failures, manifest, t, config_rows)
-    store = StoredBronze(old, bronze_dir or fresh_dir(spark, "bronze"), config_rows)
-    store.load(batch_name(t), fresh)
-    return store.read()
+    bars, pages = remote.bars_of(history), remote.bars_of(datasets).dropDuplicates()
+    store = StoredBronze(old, root, config_rows)
+    store.load(name, plan.new_rows(bars, pages, failures, manifest, t, config_rows))
+    outcomes = landing.load_status(objects, landing.landed_counts(bars, pages), failures)
+    store.outcomes.add(name, outcomes)
+    if on_failure == "raise":
+        _raise_on_failed_feeds(store.outcomes.read(outcomes.schema, [name]), raising_feeds, store.outcomes.root)
+    return store.rows.read(LOADED_BRONZE_SCHEMA, [name]).drop(BATCH) if new_only else store.read()
 
 
 def incremental_bronze_load(
