@@ -8,17 +8,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.jobs.bronze import fetch_run, load_run
 from pricelake.jobs.clock import as_instant, resolve_run_instant
 from pricelake.jobs.silver import bronze, silver
-from pricelake.plans.silver import GOLD_INPUT_COLUMNS
+from pricelake.plans.silver import GOLD_INPUT_COLUMNS, build_silver
 from pricelake.operators import movement as mv
+from pricelake.operators.joins import broadcast_if_bounded
 from pricelake.operators.alert_history import HISTORY_SCHEMA, alert_history as alerts_by_run
 from pricelake.operators.alerts import price_alerts as crossing_thresholds
 from pricelake.operators.backtest import alert_backtest as judge_alerts, replayed_changes
 from pricelake.operators.beta import benchmark_beta as beta_by_year
 from pricelake.operators.indicators import with_daily_return
 from pricelake.operators.segments import DEFAULT_HOT_ROWS, hot_groups
-from pricelake.operators.summaries import monthly_returns, monthly_summary as summarize, report_order, trailing_years as since
+from pricelake.operators.summaries import monthly_changes, monthly_returns, monthly_summary as summarize, report_order, trailing_years as since
 from pricelake.operators.versions import latest_version, valid_prices
 from pricelake.plans.gold import MONTHLY_TABLE, MOVEMENT_TABLE, alert_rows, monthly_gold, movement_gold
 from pricelake.sources.batches import BATCH, Batches, batch_instant, batch_name
@@ -196,3 +198,20 @@ def benchmark_beta(spark: SparkSession, data_dir: str, feed: str = "feed_a", tic
     """Beta and correlation of every series with the benchmark series, per year."""
     own = bronze(spark, data_dir).where((F.col("source_system") == feed) & (F.col("source_table") == ticker))
     return beta_by_year(_daily_returns(spark, data_dir), feed, ticker, own.select("lakehouse_pk").distinct().count())
+
+
+def monthly_gold_changes(spark: SparkSession, data_dir: str, run_at=None) -> DataFrame:
+    """Load the fetch run into bronze and show which published monthly figures that changes.
+
+    Only stocks that the load brought bars of are computed, from all feeds that carry them.
+    Row keys are taken to belong to one ticker, as the incremental silver refresh does.
+    """
+    run = fetch_run(spark, data_dir)
+    t = resolve_run_instant(run.bronze, run_at)
+    store = load_run(spark, run, t, fresh_dir(spark, "bronze"))
+    loaded = broadcast_if_bounded(store.objects(batch_name(t)).select("source_table").distinct(), run.config_rows)
+
+    def monthly(bars: DataFrame) -> DataFrame:
+        return monthly_gold(build_silver(bars.select(*GOLD_INPUT_COLUMNS).join(loaded, "source_table", "left_semi")), t)
+
+    return monthly_changes(monthly(run.bronze), monthly(store.read()))

@@ -49,6 +49,29 @@ def monthly_summary(rows: DataFrame, keys: Sequence[str] = ("stock_name",)) -> D
     ).agg(*aggs)
 
 
+def monthly_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Months whose figures differ between two monthly summaries, with the measures that do.
+
+    NULL equals NULL and NaN equals NaN. ``changed_columns`` is empty for months that only one
+    side has.
+    """
+    keys, measures = ["stock_name", "year", "month"], [name for name, *_ in MONTHLY_MEASURES]
+    sides = [
+        summary.select(*keys, F.struct(*measures).alias(side)) for side, summary in (("_before", before), ("_after", after))
+    ]
+    old, new = F.col("_before"), F.col("_after")
+    differing = F.array_compact(F.array(*[F.when(~old[m].eqNullSafe(new[m]), F.lit(m)) for m in measures]))
+    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(F.size(differing) > 0, "changed")
+    both = sides[0].join(sides[1], keys, "full_outer").withColumn("change", change).where(F.col("change").isNotNull())
+    return both.select(
+        *keys,
+        "change",
+        F.when(F.col("change") == "changed", differing).otherwise(F.array().cast("array<string>")).alias("changed_columns"),
+        old["avg_close"].alias("avg_close_before"),
+        new["avg_close"].alias("avg_close_after"),
+    )
+
+
 def monthly_returns(silver: DataFrame) -> DataFrame:
     """Per series and month: the return from the last close of the month before to its own.
 

@@ -1,11 +1,11 @@
-"""Replayed alerts, month-end returns and betas on bars made up for each rule."""
+"""Replayed alerts, month-end returns, changed months and betas on bars made up for each rule."""
 
 import datetime as dt
 
 from pricelake.jobs.gold import alert_backtest as backtest_job
 from pricelake.operators.backtest import alert_backtest, replayed_changes
 from pricelake.operators.beta import benchmark_beta
-from pricelake.operators.summaries import monthly_returns
+from pricelake.operators.summaries import MONTHLY_MEASURES, monthly_changes, monthly_returns
 from pricelake.plans.silver import build_silver
 from pricelake.sources.tables import read_input
 from tests.helpers import bar, bronze_df, days
@@ -45,3 +45,16 @@ def test_beta_keeps_its_digits_beside_a_large_mean(spark):
     for bound in (3, 10**9):
         got = {r.source_table: (r.days, r.beta, r.correlation) for r in benchmark_beta(returns, "feed_a", "ZXI", bound).collect()}
         assert got == {"ZXI": (3, 1.0, 1.0), "TWICE": (3, 2.0, 1.0), "FLAT": (3, 0.0, None), "ONE": (1, None, None)}
+
+
+def test_changed_months_name_their_measures(spark):
+    names = [name for name, *_ in MONTHLY_MEASURES]
+    schema = "stock_name string, year int, month int, " + ", ".join(f"{n} double" for n in names)
+    month = lambda stock, **other: (stock, 2024, 1, *[other.get(n, 1.0) for n in names])
+    nan = float("nan")
+    before = [month("SAME", avg_open=None, max_high=nan), month("GONE"), month("MOVED", avg_volume=None)]
+    after = [month("SAME", avg_open=None, max_high=nan), month("NEW"), month("MOVED", avg_close=2.0)]
+    got = monthly_changes(spark.createDataFrame(before, schema), spark.createDataFrame(after, schema)).collect()
+    assert sorted((r.stock_name, r.change, r.changed_columns, r.avg_close_before, r.avg_close_after) for r in got) == [
+        ("GONE", "removed", [], 1.0, None), ("MOVED", "changed", ["avg_close", "avg_volume"], 1.0, 2.0), ("NEW", "added", [], None, 1.0),
+    ]
