@@ -2,7 +2,7 @@
 
 import pytest
 
-from pricelake.jobs import bronze, daily, gold, quality, silver, tables
+from pricelake.jobs import bronze, daily, gold, publish, quality, silver, tables
 from pricelake.sources.schemas import TABLE_SCHEMAS
 from pricelake.sources.tables import read_input
 
@@ -10,7 +10,8 @@ from pricelake.sources.tables import read_input
 JOBS = [
     (daily.daily_refresh, True), (gold.price_alert_job, True), (gold.gold_monthly_refresh, True), (gold.gold_movement_refresh, True), (silver.silver_refresh, True),
     (silver.silver_incremental_refresh, True), (silver.feed_routing, True), (gold.gold_refresh, False), (bronze.bronze_load, False), (bronze.incremental_bronze_load, False),
-    (tables.namespace_scan, False), (quality.quality_verdict, False),
+    (tables.namespace_scan, False), (quality.quality_verdict, False), (publish.publish_layers, False), (gold.alert_backtest, True), (gold.monthly_returns_compounded, True),
+    (gold.benchmark_beta, True), (gold.monthly_gold_changes, True),
 ]
 
 
