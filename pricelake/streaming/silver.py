@@ -27,7 +27,7 @@ from pricelake.operators.versions import latest_version, valid_price_condition
 from pricelake.plans.gold import alert_rows
 from pricelake.plans.silver import BUCKET, default_buckets, series_bucket, stored_buckets, write_layout
 from pricelake.sources.schemas import BRONZE_COLUMNS, INDICATOR_COLUMNS, SILVER_COLUMNS
-from pricelake.streaming.store import Snapshots, read_partitions, replace_partitions, stream_partitions
+from pricelake.streaming.store import Snapshots, read_partitions, replace_partitions, staged, stream_partitions
 
 VALID = "_valid"
 VIEWS = ("latest_bar", "monthly_summary", "price_alerts")
@@ -64,14 +64,16 @@ class SilverUpdater:
             return
         stored = read_partitions(spark, self.current_path, touched)
         merged = rows if stored is None else stored.select(*BRONZE_COLUMNS, BUCKET).unionByName(rows)
-        versions = latest_version(merged, key=["source_system", BUCKET, "lakehouse_pk"])
-        series = ["source_system", BUCKET, "source_table"]
-        valid = with_indicators(versions.where(valid_price_condition()), series=series).withColumn(VALID, F.lit(True))
-        invalid = versions.where(~valid_price_condition()).select(
+        place = ["source_system", BUCKET]
+        # Stored once and read from there: the table can't be overwritten while its own rows are being merged.
+        versions = staged(latest_version(merged, key=[*place, "lakehouse_pk"]), f"{self.root}/_staging/versions-{epoch_id}")
+        usable = valid_price_condition()
+        # Dealt by partition, so that each is written as one or two files.
+        valid = with_indicators(versions.where(usable).repartition(*place), series=[*place, "source_table"]).withColumn(VALID, F.lit(True))
+        invalid = versions.where(~usable).repartition(*place).select(
             "*", *[F.lit(None).cast("double").alias(c) for c in INDICATOR_COLUMNS], F.lit(False).alias(VALID)
         )
-        current = valid.unionByName(invalid)
-        replace_partitions(current, self.current_path, ["source_system", BUCKET], f"{self.root}/_staging/current-{epoch_id}")
+        replace_partitions(valid.unionByName(invalid), self.current_path, place)
         write_layout(spark, self.current_path, self.buckets)
         if self.views:
             self._refresh_views(spark, sorted({t[BUCKET] for t in touched}), epoch_id)

@@ -33,20 +33,18 @@ def stream_partitions(spark: SparkSession, partitions: int | None = None):
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], staging: str) -> None:
+def staged(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` as written to ``folder``, which a replayed batch writes anew."""
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Rewrite the partitions present in ``df`` and keep every other partition.
 
-    The content is staged first, since a table cannot be overwritten while the plan
-    that computes it still reads it.
+    ``df`` must not read the table itself, which can't be overwritten meanwhile.
     """
-    df.write.mode("overwrite").partitionBy(*partition_cols).parquet(staging)
-    (
-        df.sparkSession.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
 
 
 def read_partitions(spark: SparkSession, path: str, partitions: list[dict]) -> DataFrame | None:
