@@ -9,13 +9,15 @@ new name with `REPLACED` in it, so its files stay too; scans skip such tables.
 from __future__ import annotations
 
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.operators.joins import broadcast_if_bounded
 from pricelake.operators.movement import stack_frames
 
 
@@ -35,6 +37,8 @@ def create_namespace(spark: SparkSession, namespace: str, location: str | None =
 
 #: Part of the name that a replaced managed table gets.
 REPLACED = "__replaced_"
+#: Tables that are registered at the same time.
+REGISTERED_AT_ONCE = 8
 
 
 def _make_room(spark: SparkSession, namespace: str, table: str) -> None:
@@ -114,7 +118,7 @@ def write_tables_by_key(
     folders: dict[tuple[str, str], str] = {}
     prefix_ns, prefix_t = f"/{namespace_col}=", f"/{table_col}="
     for path in spark.read.format(fmt).schema(df.schema).load(root).inputFiles():
-        folder = path.rsplit("/", 1)[0]
+        folder = unquote(path.rsplit("/", 1)[0])
         ns_part = folder.rsplit(prefix_t, 1)
         namespace = unquote(ns_part[0].rsplit(prefix_ns, 1)[1])
         table = unquote(ns_part[1])
@@ -123,29 +127,73 @@ def write_tables_by_key(
     listed = Counter((namespace.lower(), table.lower()) for namespace, table in folders)
     if alike := sorted(name for name, times in listed.items() if times > 1):
         raise ValueError(f"table names that differ only in case: {alike}")
-    for (namespace, table), folder in sorted(folders.items()):
-        register_table(spark, namespace, table, folder, fmt)
-    if prune:
-        for namespace in {ns for ns, _ in folders}:
-            for t in spark.catalog.listTables(namespace):
-                if not t.isTemporary and (namespace.lower(), t.name.lower()) not in listed and t.tableType == "EXTERNAL":
-                    spark.sql(f"DROP TABLE {quote(namespace)}.{quote(t.name)}")
+    for namespace in sorted({ns for ns, _ in folders}):
+        create_namespace(spark, namespace)
+        for name, details in _stored_tables(spark, namespace):
+            if (namespace.lower(), name.lower()) in listed:
+                _make_room(spark, namespace, name)
+            elif prune and details["Type"] == "EXTERNAL":
+                spark.sql(f"DROP TABLE {quote(namespace)}.{quote(name)}")
+    # With its columns given, a table is registered without reading its files.
+    columns = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in df.schema if f.name not in (namespace_col, table_col))
+
+    def register(place: tuple[str, str]) -> None:
+        spark.sql(f"CREATE TABLE {quote(place[0])}.{quote(place[1])} ({columns}) USING {fmt} LOCATION '{folders[place]}'")
+
+    with ThreadPoolExecutor(REGISTERED_AT_ONCE) as pool:
+        list(pool.map(register, sorted(folders)))
     return sorted(folders)
 
 
+def _stored_tables(spark: SparkSession, namespace: str) -> list[tuple[str, dict[str, str]]]:
+    """Name and details of everything in the namespace but temporary views, from one statement."""
+    found = []
+    for r in spark.sql(f"SHOW TABLE EXTENDED IN {quote(namespace)} LIKE '*'").where("NOT isTemporary").collect():
+        head, _, schema = r.information.partition("\nSchema: ")
+        found.append((r.tableName, dict(line.split(": ", 1) for line in head.splitlines() if ": " in line) | {"Schema": schema}))
+    return found
+
+
+def _scan_together(spark: SparkSession, tables: list[tuple[str, str, str]]) -> DataFrame:
+    """One scan of (namespace, table, folder) tables with the same columns, each row tagged by its file."""
+    columns = spark.table(f"{quote(tables[0][0])}.{quote(tables[0][1])}").schema
+    stored = spark.read.schema(columns).parquet(*sorted({folder for *_, folder in tables}))
+    owners = defaultdict(list)
+    for namespace, table, folder in tables:
+        owners[folder.split(":", 1)[1].lstrip("/")].append((namespace, table))
+    tags = []
+    for file in stored.inputFiles():
+        folder = unquote(file.rsplit("/", 1)[0]).split(":", 1)[1].lstrip("/")
+        # Local files are listed as file:///x, while their rows name file:/x.
+        tags += [(name, *owner) for owner in owners[folder] for name in {file, file.replace("file:///", "file:/", 1)}]
+    tagged = spark.createDataFrame(tags, "_file string, namespace string, table_name string")
+    rows = stored.select("*", F.col("_metadata.file_path").alias("_file"))
+    return rows.join(broadcast_if_bounded(tagged, len(tags)), "_file").drop("_file")
+
+
 def scan_namespaces(spark: SparkSession, namespaces: Iterable[str]) -> DataFrame | None:
     """Every row of every table in the namespaces, tagged with ``namespace`` and
-    ``table_name``; temporary views are skipped. ``None`` when no table exists."""
-    frames = []
+    ``table_name``; temporary views are skipped. ``None`` when no table exists.
+
+    Parquet tables with the same columns are read in one scan, so the plan doesn't grow with their number."""
+    frames, alike = [], defaultdict(list)
     for namespace in sorted(set(namespaces)):
         if not spark.catalog.databaseExists(namespace):
             continue
-        for t in spark.catalog.listTables(namespace):
-            if t.isTemporary or t.tableType == "TEMPORARY" or t.tableType == "VIEW" or REPLACED in t.name:
+        for name, details in _stored_tables(spark, namespace):
+            if details["Type"] == "VIEW" or REPLACED in name:
                 continue
-            frames.append(
-                spark.table(f"{quote(namespace)}.{quote(t.name)}").select(
-                    "*", F.lit(namespace).alias("namespace"), F.lit(t.name).alias("table_name")
-                )
-            )
+            folder = details.get("Location", "")
+            plain = details.get("Provider") == "parquet" and "Partition Columns" not in details and not set(folder) & set("[]{}*?\\")
+            if plain and ":" in folder:
+                alike[details["Schema"], details.get("Storage Properties")].append((namespace, name, folder))
+            else:
+                alike[namespace, name].append((namespace, name, ""))
+    for tables in alike.values():
+        if len(tables) > 1:
+            frames.append(_scan_together(spark, tables))
+            continue
+        namespace, name, _ = tables[0]
+        tags = F.lit(namespace).alias("namespace"), F.lit(name).alias("table_name")
+        frames.append(spark.table(f"{quote(namespace)}.{quote(name)}").select("*", *tags))
     return stack_frames(frames) if frames else None

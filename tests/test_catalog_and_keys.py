@@ -35,6 +35,14 @@ def test_namespace_scan_skips_temporary_views(spark, scratch_dir):
     assert counts == {"t1": 3, "t2": 2}
 
 
+def test_tables_with_the_same_columns_are_read_in_one_scan(spark, scratch_dir):
+    rows = spark.createDataFrame([("many_ns", f"t{i}", i) for i in range(6)] * 2, "ns string, tab string, x int")
+    catalog.write_tables_by_key(rows, "ns", "tab", f"{scratch_dir}/many tables")
+    out = catalog.scan_namespaces(spark, ["many_ns"])
+    assert sorted((r.table_name, r.x) for r in out.collect()) == sorted((r.tab, r.x) for r in rows.collect())
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+
+
 def test_streaming_ingest_appends_each_file_once(spark, small_dir, scratch_dir):
     history, datasets = f"{scratch_dir}/a", f"{scratch_dir}/b"
     landed_a = read_input(spark, small_dir, "landed_history_a")
