@@ -13,15 +13,23 @@ KEY = ["source_system", "lakehouse_pk"]
 _VALUES = ["open", "high", "low", "close", "volume"]
 
 
+#: Bars that one task compares, about.
+TASK_ROWS = 1_000_000
+
+
 def restatements(bronze: DataFrame) -> DataFrame:
     """Keys whose usable closes differ between loads, with first and latest close.
 
-    First, one row per key, load and close (partially aggregated before the shuffle);
-    then per key the earliest and latest load's chosen version. The chosen version
+    First, one row per key, load and close; then per key the earliest and latest load's
+    chosen version. One shuffle by key serves both, into as many parts as the rows need,
+    so that a task's memory doesn't grow with bronze. The chosen version
     of a load is its greatest by open, high, low, close, volume, NULLs lowest, as in
     versioning.
     """
-    per_load = bronze.groupBy(*KEY, "lakehouse_load_ts", nan_to_null("close").alias("_close")).agg(
+    configured = int(bronze.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(configured, bronze.count() // TASK_ROWS)
+    rows = bronze.select(*KEY, "lakehouse_load_ts", *_VALUES, "source_table", "date").repartition(parts, *KEY)
+    per_load = rows.groupBy(*KEY, "lakehouse_load_ts", nan_to_null("close").alias("_close")).agg(
         F.max(F.struct(*_VALUES, "source_table", "date")).alias("_best")
     )
     ts = F.unix_micros("lakehouse_load_ts")
