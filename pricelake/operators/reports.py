@@ -34,8 +34,9 @@ def restatements(bronze: DataFrame) -> DataFrame:
     )
     ts = F.unix_micros("lakehouse_load_ts")
     per_key = per_load.groupBy(*KEY).agg(
-        F.count_distinct("lakehouse_load_ts").alias("loads"),
-        F.count_distinct("_close").alias("distinct_closes"),
+        # Sets, since counting distinct values of two columns would shuffle three copies of the rows.
+        F.size(F.collect_set("lakehouse_load_ts")).cast("long").alias("loads"),
+        F.size(F.collect_set("_close")).cast("long").alias("distinct_closes"),
         F.max(F.struct((-ts).alias("t"), F.col("_best").alias("v"))).alias("_first"),
         F.max(F.struct(ts.alias("t"), F.col("_best").alias("v"))).alias("_latest"),
     )
