@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from pricelake.operators.indicators import with_indicators
 from pricelake.operators.movement import conform, latest_bar, movement
+from pricelake.operators.segments import DEFAULT_HOT_ROWS, hot_groups
 from pricelake.operators.summaries import monthly_summary, trailing_years
 from pricelake.operators.versions import latest_version, valid_price_condition
 from pricelake.plans.gold import alert_rows
@@ -67,13 +68,13 @@ class SilverUpdater:
         place = ["source_system", BUCKET]
         # Stored once and read from there: the table can't be overwritten while its own rows are being merged.
         versions = staged(latest_version(merged, key=[*place, "lakehouse_pk"]), f"{self.root}/_staging/versions-{epoch_id}")
-        usable = valid_price_condition()
-        # Dealt by partition, so that each is written as one or two files.
-        valid = with_indicators(versions.where(usable).repartition(*place), series=[*place, "source_table"]).withColumn(VALID, F.lit(True))
-        invalid = versions.where(~usable).repartition(*place).select(
-            "*", *[F.lit(None).cast("double").alias(c) for c in INDICATOR_COLUMNS], F.lit(False).alias(VALID)
-        )
-        replace_partitions(valid.unionByName(invalid), self.current_path, place)
+        series = [*place, "source_table", VALID]
+        marked = versions.withColumn(VALID, valid_price_condition())
+        hot = hot_groups(marked, series, DEFAULT_HOT_ROWS)
+        # Dealt by partition, so that each is written as one file. Invalid versions get windows of their own
+        # and lose the result, so that one pass serves both.
+        bars = with_indicators(marked.repartition(len(touched), *place), series=series, hot=hot)
+        replace_partitions(bars.withColumns({c: F.when(F.col(VALID), F.col(c)) for c in INDICATOR_COLUMNS}), self.current_path, place)
         write_layout(spark, self.current_path, self.buckets)
         if self.views:
             self._refresh_views(spark, sorted({t[BUCKET] for t in touched}), epoch_id)

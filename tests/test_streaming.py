@@ -1,5 +1,7 @@
 """Streaming jobs resume after a stop and end equal to the batch results."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from pricelake.jobs import streaming
@@ -7,6 +9,7 @@ from pricelake.operators import quality as q
 from pricelake.plans.silver import build_silver
 from pricelake.sources.tables import read_input
 from pricelake.streaming.silver import SilverUpdater
+from tests.helpers import bar, bronze_df, days
 
 
 def canon(df):
@@ -52,3 +55,13 @@ def test_replayed_batch_changes_nothing(spark, small_dir, scratch_dir):
     first = canon(updater.silver(spark))
     updater(bronze, 0)
     assert canon(updater.silver(spark)) == first == canon(build_silver(bronze))
+
+
+def test_valid_and_invalid_versions_are_written_in_one_pass(spark, scratch_dir):
+    rows = [bar(day=day, close=close) for day, close in zip(days(3), (10.0, 0.0, 12.0))]
+    updater = SilverUpdater(f"{scratch_dir}/mixed", buckets=16)
+    updater(bronze_df(spark, rows), 0)
+    assert canon(updater.silver(spark)) == canon(build_silver(bronze_df(spark, rows)))
+    stored = spark.read.parquet(updater.current_path).where("not _valid").collect()
+    assert [(r.close, r["7_day_moving_avg"]) for r in stored] == [(0.0, None)]
+    assert len(list(Path(updater.current_path).glob("source_system=*/*/*.parquet"))) == 1
