@@ -64,6 +64,8 @@ class SilverUpdater:
         if not touched:
             return
         stored = read_partitions(spark, self.current_path, touched)
+        if stored is None:  # before the first rows, so that a stop can't leave these without it
+            write_layout(spark, self.current_path, self.buckets)
         merged = rows if stored is None else stored.select(*BRONZE_COLUMNS, BUCKET).unionByName(rows)
         place = ["source_system", BUCKET]
         # Stored once and read from there: the table can't be overwritten while its own rows are being merged.
@@ -75,13 +77,12 @@ class SilverUpdater:
         # and lose the result, so that one pass serves both.
         bars = with_indicators(marked.repartition(len(touched), *place), series=series, hot=hot)
         replace_partitions(bars.withColumns({c: F.when(F.col(VALID), F.col(c)) for c in INDICATOR_COLUMNS}), self.current_path, place)
-        write_layout(spark, self.current_path, self.buckets)
         if self.views:
             self._refresh_views(spark, sorted({t[BUCKET] for t in touched}), epoch_id)
 
     def _refresh_views(self, spark, buckets: list[int], epoch_id: int) -> None:
         silver = spark.read.parquet(self.current_path).where(F.col(BUCKET).isin(buckets) & F.col(VALID))
-        touched = spark.createDataFrame([(b,) for b in buckets], f"{BUCKET} int")
+        touched = spark.range(self.buckets).select(F.col("id").cast("int").alias(BUCKET)).where(F.col(BUCKET).isin(buckets))
         conformed = conform(silver)
         if "latest_bar" in self.views:
             fresh = latest_bar(conformed).withColumn(BUCKET, series_bucket(self.buckets, "stock_name"))

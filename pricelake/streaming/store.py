@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.sources.tables import exists
+from pricelake.sources.tables import exists, one_row
 
 
 def default_state_partitions(spark: SparkSession) -> int:
@@ -51,8 +51,9 @@ def read_partitions(spark: SparkSession, path: str, partitions: list[dict]) -> D
     """Rows of the listed partitions of a partitioned table; ``None`` if it does not exist."""
     if not exists(spark, path):
         return None
-    listed = spark.createDataFrame(partitions)
-    return spark.read.parquet(path).join(F.broadcast(listed), listed.columns, "left_semi")
+    columns = list(partitions[0])
+    listed = [F.struct(*[F.lit(p[c]) for c in columns]) for p in partitions]
+    return spark.read.parquet(path).where(F.struct(*columns).isin(*listed))
 
 
 class Snapshots:
@@ -80,8 +81,8 @@ class Snapshots:
     def write(self, df: DataFrame, snapshot: int) -> None:
         folder = f"{self.path}/snapshot={snapshot}-{uuid.uuid4().hex[:12]}"
         df.write.parquet(folder)
-        row = [(snapshot, time.time_ns(), folder)]
-        df.sparkSession.createDataFrame(row, "snapshot long, at long, folder string").coalesce(1).write.mode("append").parquet(self.written)
+        row = {"snapshot": F.lit(snapshot).cast("long"), "at": F.lit(time.time_ns()), "folder": F.lit(folder)}
+        one_row(df.sparkSession, row).write.mode("append").parquet(self.written)
 
     def upsert(self, updates: DataFrame, keys: list[str], snapshot: int) -> None:
         """Replace rows whose ``keys`` appear in ``updates``; keep the rest."""

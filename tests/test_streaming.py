@@ -65,3 +65,22 @@ def test_valid_and_invalid_versions_are_written_in_one_pass(spark, scratch_dir):
     stored = spark.read.parquet(updater.current_path).where("not _valid").collect()
     assert [(r.close, r["7_day_moving_avg"]) for r in stored] == [(0.0, None)]
     assert len(list(Path(updater.current_path).glob("source_system=*/*/*.parquet"))) == 1
+
+
+def test_batches_start_no_python_workers(spark, scratch_dir, monkeypatch):
+    loads = [bronze_df(spark, [bar(day=day, close=close) for day in days(3)]) for close in (10.0, 12.0)]
+    updater = SilverUpdater(f"{scratch_dir}/views", buckets=16, views=("latest_bar", "monthly_summary", "price_alerts"), as_of_year=2026)
+    # Rows given as Python objects are turned into Spark's by a Python worker.
+    monkeypatch.setattr(type(spark), "createDataFrame", None)
+    for epoch, load in enumerate(loads):
+        updater(load, epoch)
+    assert updater.silver(spark).count() == 3
+    assert updater.view_rows(spark, "latest_bar").count() == 1
+
+
+def test_rows_without_a_feed_survive_later_batches(spark, scratch_dir):
+    first, second = days(2)
+    updater = SilverUpdater(f"{scratch_dir}/no-feed", buckets=16)
+    for epoch, day in enumerate((first, second)):
+        updater(bronze_df(spark, [bar(day=day)]).withColumn("source_system", F.lit(None).cast("string")), epoch)
+    assert sorted(r.date for r in updater.silver(spark).collect()) == [first, second]
