@@ -72,7 +72,8 @@ class SilverUpdater:
         versions = staged(latest_version(merged, key=[*place, "lakehouse_pk"]), f"{self.root}/_staging/versions-{epoch_id}")
         series = [*place, "source_table", VALID]
         marked = versions.withColumn(VALID, valid_price_condition())
-        hot = hot_groups(marked, series, DEFAULT_HOT_ROWS)
+        # No series has more rows than all together, and those are counted from file footers alone.
+        hot = hot_groups(marked, series, DEFAULT_HOT_ROWS) if versions.count() > DEFAULT_HOT_ROWS else []
         # Dealt by partition, so that each is written as one file. Invalid versions get windows of their own
         # and lose the result, so that one pass serves both.
         bars = with_indicators(marked.repartition(len(touched), *place), series=series, hot=hot)
